@@ -44,7 +44,7 @@ def keep_labelled(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
     over the ticker partition the matrix already has, so no shuffle."""
     label = spec.labels[0]
     has_label = F.max(F.col(label).isNotNull()).over(Window.partitionBy("ticker"))
-    return matrix.where(has_label)
+    return matrix.withColumn("_has_label", has_label).where("_has_label").drop("_has_label")
 
 
 def select_columns(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
