@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text
 from marketloom.operators.panel import (
-    dense_panel,
+    dense_panel as densify,
     drop_stale_dates as drop_stale,
     kept_panel,
     merge_duplicate_bars as merge_bars,
@@ -38,7 +38,7 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
-    return with_pct_change(dense_panel(_merged(spark, root)), SPEC)
+    return with_pct_change(densify(_merged(spark, root)), SPEC)
 
 
 def technicals_table(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +75,8 @@ def shared_calendar(spark: SparkSession, root: str) -> DataFrame:
     return calendar_of(_merged(spark, root))
 
 
-def dense_bar_panel(spark: SparkSession, root: str) -> DataFrame:
-    return dense_panel(_merged(spark, root)).select("ticker", "date", *PRICES)
+def dense_panel(spark: SparkSession, root: str) -> DataFrame:
+    return densify(_merged(spark, root)).select("ticker", "date", *PRICES)
 
 
 def daily_pct_change(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,10 @@
-WITH bars AS (
+, bars AS (
   SELECT CAST(strptime(date, '%Y%m%d') AS DATE) AS date, ticker,
          CASE WHEN isfinite(open) OR isinf(open) THEN open END AS open,
          CASE WHEN isfinite(high) OR isinf(high) THEN high END AS high,
          CASE WHEN isfinite(low) OR isinf(low) THEN low END AS low,
          CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close
-  FROM daily_bars
+  FROM raw_bars
   WHERE length(date) = 8 AND regexp_full_match(date, '[0-9]+') AND try_strptime(date, '%Y%m%d') IS NOT NULL
 ), merged AS (
   SELECT ticker, date, avg(open) AS open, avg(high) AS high, avg(low) AS low, avg(close) AS close
@@ -28,7 +28,7 @@ WITH bars AS (
          ELSE round_even((f / nullif(fp, 0) - 1) * 100 * 1e4, 0) / 1e4 END AS CHG_PCT_1D
   FROM filled
 ), day_counts AS (
-  SELECT date, count_if(CHG_PCT_1D = 0) AS unchanged, count(*) AS tickers FROM changes GROUP BY date
+  SELECT date, count(*) FILTER (WHERE CHG_PCT_1D = 0) AS unchanged, count(*) AS tickers FROM changes GROUP BY date
 ), stale AS (
   SELECT date FROM day_counts WHERE unchanged = tickers
 ), kept AS (
