@@ -29,6 +29,7 @@ from marketloom.operators.returns import (
 from marketloom.operators.panel import by_ticker
 from marketloom.plans.technicals import members_of, technicals, universe_of
 from marketloom.spec import DEFAULT_SPEC, FeatureSpec
+from marketloom.storage import checkpointed
 
 
 def member_technicals(bars: DataFrame, instruments: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -106,8 +107,10 @@ def open_time_columns(spec: FeatureSpec = DEFAULT_SPEC) -> list[str]:
 def feature_rows(bars: DataFrame, instruments: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Every block for universe ETFs on kept sessions, side by side, before
     the shift: built in one pass over the member technicals so all blocks
-    share the per-ticker partitioning instead of being joined back."""
-    tech = member_technicals(bars, instruments, spec)
+    share the per-ticker partitioning instead of being joined back. The
+    member technicals feed the ETF rows and both index blocks, so they are
+    checkpointed once rather than re-derived per branch."""
+    tech = checkpointed(member_technicals(bars, instruments, spec))
     opens = with_open_returns(tech)
     etf = etf_rows(opens, instruments, spec)
     etf = with_price_to_averages(with_return_block(etf, spec), spec)

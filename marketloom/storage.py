@@ -100,3 +100,11 @@ def save_version(df: DataFrame, folder: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its
+    lineage. Use where one result feeds several branches of a plan, so the
+    branches read it once instead of each re-deriving it."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
