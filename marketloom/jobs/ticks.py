@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.panel import merge_duplicate_bars
+from marketloom.sources.bars import bar_rows
 from marketloom.sources.tables import TRADE_TICKS, read_table, stream_table
 from marketloom.spec import FeatureSpec
 from marketloom.storage import location
@@ -53,6 +55,12 @@ def tick_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return tk.daily_bars_from_ticks(read_table(spark, root, "trade_ticks"))
 
 
+def tick_bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Tick-derived daily bars against the vendor's merged daily bars."""
+    vendor = merge_duplicate_bars(bar_rows(read_table(spark, root, "daily_bars")))
+    return tk.reconcile_with_vendor_bars(tk.daily_bars_from_ticks(read_table(spark, root, "trade_ticks")), vendor)
+
+
 def trade_tick_capture(spark: SparkSession, root: str) -> DataFrame:
     """Append every tick of the trade stream to a table; restartable."""
     folder = _folder(spark, "trade_tick_capture", root)

@@ -238,3 +238,26 @@ def message_audit(messages: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("ticks"),
     )
+
+
+def reconcile_with_vendor_bars(tick_bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
+    """Per symbol and session with regular-session ticks: the tick-derived
+    open and close beside the vendor's merged bar, and the relative gaps.
+    ``has_vendor_bar`` is false where the vendor has no bar for the session.
+    Both sides are one row per key already, so the join moves no hot key."""
+    vendor = vendor_bars.select(
+        "ticker", "date", F.col("open").alias("vendor_open"), F.col("close").alias("vendor_close")
+    )
+    joined = tick_bars.join(vendor, ["ticker", "date"], "left")
+    return joined.select(
+        "ticker",
+        "date",
+        "tick_count",
+        F.col("open").alias("tick_open"),
+        "vendor_open",
+        F.col("close").alias("tick_close"),
+        "vendor_close",
+        (F.try_divide(F.col("close"), F.col("vendor_close")) - F.lit(1.0)).alias("close_gap"),
+        (F.try_divide(F.col("open"), F.col("vendor_open")) - F.lit(1.0)).alias("open_gap"),
+        F.col("vendor_close").isNotNull().alias("has_vendor_bar"),
+    )
