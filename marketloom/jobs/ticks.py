@@ -101,11 +101,16 @@ def subscriber_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     return tk.delivery_counts(sinks.read_partials(spark, folder, DELIVERY_PARTIAL_SCHEMA))
 
 
+DEDUP_SCHEMA = TRADE_TICKS + ", _price_key double"
+
+
 def tick_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
-    """One copy of every distinct tick, however late its copies arrive."""
+    """One copy of every distinct tick, however late its copies arrive:
+    each micro-batch keeps the ticks whose key is not yet in the table."""
     folder = _folder(spark, "tick_dedup_stream", root)
-    sinks.append_to_table(tk.drop_copies(stream_table(spark, root, "trade_ticks")), folder)
-    return sinks.read_table(spark, folder, TRADE_TICKS)
+    keyed = tk.dedup_key(stream_table(spark, root, "trade_ticks"))
+    sinks.append_new_rows(keyed, folder, tk.DEDUP_COLUMNS, DEDUP_SCHEMA, prune="session_date")
+    return sinks.committed_rows(spark, folder, DEDUP_SCHEMA).drop("_price_key")
 
 
 def latest_tick_per_symbol(spark: SparkSession, root: str) -> DataFrame:

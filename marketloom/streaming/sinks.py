@@ -17,9 +17,11 @@ micro-batches, and stop; scheduling the next run is the caller's choice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.storage import complete_version, is_complete, list_dirs, new_version
 
@@ -93,3 +95,52 @@ def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+ROWS = "rows"
+
+
+def committed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of every committed version under ``folder/rows``."""
+    paths = []
+    for name in list_dirs(spark, f"{folder}/{ROWS}"):
+        path = f"{folder}/{ROWS}/{name}"
+        if name.startswith("v-") and is_complete(spark, path):
+            paths.append(path)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def append_new_rows(
+    stream: DataFrame, folder: str, keys: Sequence[str], schema: str, prune: str | None = None
+) -> None:
+    """Drain ``stream``, appending only rows whose ``keys`` are not yet in
+    the table: each micro-batch is first de-duplicated on its own (partial
+    aggregation collapses a hot group of copies before any shuffle), then
+    anti-joined, NULL-safe, against the committed rows. ``prune`` names a
+    column whose batch values limit which committed rows are read.
+
+    No streaming state is kept, and a batch replayed after a failure finds
+    its rows already committed and adds nothing.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(list(keys))
+        existing = committed_rows(spark, folder, schema)
+        if prune is not None:
+            values = [r[0] for r in fresh.select(prune).distinct().collect()]
+            existing = existing.where(F.col(prune).isin(values))
+        existing = existing.select(*[F.col(k).alias(f"_seen_{k}") for k in keys])
+        seen = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
+        new = fresh.join(existing, seen, "left_anti")
+        new.write.mode("errorifexists").parquet(new_version(f"{folder}/{ROWS}"))
+
+    (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{folder}/{CHECKPOINT}")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )

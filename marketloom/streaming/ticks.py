@@ -114,8 +114,8 @@ DEDUP_COLUMNS = ("session_date", "timestamp", "sym", "_price_key")
 
 
 def drop_copies(ticks: DataFrame) -> DataFrame:
-    """One row per distinct tick. On a stream this keeps every key seen in
-    the state store (no watermark: a copy may arrive sessions later)."""
+    """One row per distinct tick, NaN prices equal to each other. On a
+    batch, partial aggregation collapses copies before the shuffle."""
     return dedup_key(ticks).dropDuplicates(list(DEDUP_COLUMNS)).drop("_price_key")
 
 
