@@ -25,12 +25,16 @@ def full_matrix(bars: DataFrame, instruments: DataFrame, spec: FeatureSpec = DEF
     return shift_close_features(feature_rows(bars, instruments, spec), close_time_columns(spec))
 
 
+def null_count_by_ticker(df: DataFrame, field: str, name: str = "nulls") -> DataFrame:
+    """Per ticker: rows whose ``field`` is NULL, against all its rows."""
+    return df.groupBy("ticker").agg(
+        F.count_if(F.col(field).isNull()).alias(name), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def label_null_counts(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Per ticker: rows lacking the first label, against all its rows."""
-    label = spec.labels[0]
-    return matrix.groupBy("ticker").agg(
-        F.count_if(F.col(label).isNull()).alias("null_labels"), F.count(F.lit(1)).alias("rows")
-    )
+    return null_count_by_ticker(matrix, spec.labels[0], "null_labels")
 
 
 def labelled_tickers(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -7,7 +7,9 @@ NULL); only NaN becomes NULL so that later means skip it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text, nan_to_null, parse_date_text
@@ -37,6 +39,33 @@ def bar_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def bars_history(
+    spark: SparkSession,
+    path: str,
+    tickers: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Raw daily bars of ``tickers`` with dates in ``[start, end]`` (text
+    ``yyyyMMdd``, both inclusive), read with the declared schema.
+
+    Eight-digit date text sorts like the date, so the range is a plain text
+    comparison that Parquet evaluates in the scan, and the ticker list is an
+    ``IN`` filter pushed there too. Callers computing windows must start the
+    range early enough to warm them up.
+    """
+    from marketloom.sources.tables import DAILY_BARS
+
+    bars = spark.read.schema(DAILY_BARS).parquet(path)
+    if tickers is not None:
+        bars = bars.where(F.col("ticker").isin(list(tickers)))
+    if start is not None:
+        bars = bars.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        bars = bars.where(F.col("date") <= F.lit(end))
+    return bars
+
+
 def rejection_reason(raw: DataFrame):
     """Why a raw bar row is rejected, NULL when it is valid."""
     return (
@@ -70,10 +99,13 @@ def snapshot_rows(snapshots: DataFrame, as_of=None) -> DataFrame:
     return snapshots.where(parse_date_text("date") == day)
 
 
-def open_snapshot(snapshots: DataFrame, as_of=None) -> DataFrame:
+def open_snapshot(snapshots: DataFrame, as_of=None, tickers: Sequence[str] | None = None) -> DataFrame:
     """Opening rows of one session in bar layout: date parsed, NaN as NULL,
     ``volume`` and ``captured_at`` dropped. Nothing is filled from history."""
-    return bar_rows(snapshot_rows(snapshots, as_of))
+    rows = snapshot_rows(snapshots, as_of)
+    if tickers is not None:
+        rows = rows.where(F.col("ticker").isin(list(tickers)))
+    return bar_rows(rows)
 
 
 def stacked_bars(history: DataFrame, snapshots: DataFrame, as_of=None) -> DataFrame:
