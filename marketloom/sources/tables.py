@@ -51,7 +51,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files taken per micro-batch: bounds a batch's size however many files
+# have queued up; an ``availableNow`` run still drains them all.
+MAX_FILES_PER_TRIGGER = 256
+
+
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Streaming read of one input table with its declared schema.
 
     The data folder is watched and only files named like the table are

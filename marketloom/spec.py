@@ -8,9 +8,24 @@ reuses another run's result.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import hashlib
 import json
 from dataclasses import dataclass
+from pathlib import Path
+
+
+@functools.cache
+def code_digest() -> str:
+    """Hash of this package's source, so saved results are never reused by
+    code that computes them differently."""
+    h = hashlib.sha256()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(str(path.relative_to(root)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -58,9 +73,10 @@ class FeatureSpec:
         return self.features + self.labels
 
     def digest(self, *context: str) -> str:
-        """Stable hash of every parameter plus any context (paths, run date)."""
+        """Stable hash of every parameter, any context (paths, run date) and
+        the code version."""
         payload = dataclasses.asdict(self)
-        blob = json.dumps([payload, list(context)], sort_keys=True, default=list)
+        blob = json.dumps([payload, list(context), code_digest()], sort_keys=True, default=list)
         return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
     def replace(self, **changes) -> "FeatureSpec":
