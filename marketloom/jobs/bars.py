@@ -7,21 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text
-from marketloom.operators.panel import (
-    dense_panel as densify,
-    drop_stale_dates as drop_stale,
-    kept_panel,
-    merge_duplicate_bars as merge_bars,
-    shared_calendar as calendar_of,
-    stale_dates as stale_of,
-    unchanged_count_by_date as unchanged_of,
-    with_pct_change,
-)
-from marketloom.operators.quality import bar_quality_report as quality_of
-from marketloom.operators.reshape import cross_section, long_panel, select_fields as select_of, sort_panel, wide_panel
-from marketloom.operators.rolling import moving_averages as averages_of, rolling_volatility as volatility_of
-from marketloom.plans.technicals import bar_technicals as technicals_of, universe_of
-from marketloom.sources.bars import bar_rows, normalize_bars as normalize_of, split_valid_bars, stacked_bars as stack_of
+from marketloom.operators import panel, quality, reshape, rolling
+from marketloom.plans import technicals
+from marketloom.sources import bars as sources
 from marketloom.sources.tables import read_table
 from marketloom.spec import DEFAULT_SPEC
 from marketloom.storage import location, save_version
@@ -34,26 +22,26 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, root: str) -> DataFrame:
-    return merge_bars(bar_rows(_bars(spark, root)))
+    return panel.merge_duplicate_bars(sources.bar_rows(_bars(spark, root)))
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
-    return with_pct_change(densify(_merged(spark, root)), SPEC)
+    return panel.with_pct_change(panel.dense_panel(_merged(spark, root)), SPEC)
 
 
 def technicals_table(spark: SparkSession, root: str) -> DataFrame:
-    return technicals_of(_bars(spark, root), SPEC)
+    return technicals.bar_technicals(_bars(spark, root), SPEC)
 
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
     """Valid-date bars in the six-column layout plus the close-price fields."""
-    return normalize_of(_bars(spark, root))
+    return sources.normalize_bars(_bars(spark, root))
 
 
 def load_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Validate raw bars, write rejected rows with a reason to a quarantine
     table and the normalized rows to the bars table; return the bars table."""
-    valid, rejected = split_valid_bars(_bars(spark, root))
+    valid, rejected = sources.split_valid_bars(_bars(spark, root))
     folder = location(spark, "tables", "daily_bars", SPEC.digest(root))
     save_version(rejected, f"{folder}/quarantine")
     bars_path = save_version(valid, f"{folder}/bars")
@@ -66,17 +54,17 @@ def merge_duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def stacked_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bar history and the latest opening snapshot, stacked by name."""
-    return stack_of(_bars(spark, root), read_table(spark, root, "open_snapshots")).select(
+    return sources.stacked_bars(_bars(spark, root), read_table(spark, root, "open_snapshots")).select(
         "date", "ticker", *PRICES, "volume"
     )
 
 
 def shared_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return calendar_of(_merged(spark, root))
+    return panel.shared_calendar(_merged(spark, root))
 
 
 def dense_panel(spark: SparkSession, root: str) -> DataFrame:
-    return densify(_merged(spark, root)).select("ticker", "date", *PRICES)
+    return panel.dense_panel(_merged(spark, root)).select("ticker", "date", *PRICES)
 
 
 def daily_pct_change(spark: SparkSession, root: str) -> DataFrame:
@@ -94,15 +82,15 @@ def index_pct_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unchanged_count_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return unchanged_of(_changes(spark, root))
+    return panel.unchanged_count_by_date(_changes(spark, root))
 
 
 def stale_dates(spark: SparkSession, root: str) -> DataFrame:
-    return stale_of(_changes(spark, root))
+    return panel.stale_dates(_changes(spark, root))
 
 
 def drop_stale_dates(spark: SparkSession, root: str) -> DataFrame:
-    return drop_stale(_changes(spark, root)).select("ticker", "date", *PRICES, "CHG_PCT_1D")
+    return panel.drop_stale_dates(_changes(spark, root)).select("ticker", "date", *PRICES, "CHG_PCT_1D")
 
 
 def bar_technicals(spark: SparkSession, root: str) -> DataFrame:
@@ -110,13 +98,13 @@ def bar_technicals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
-    kept = kept_panel(bar_rows(_bars(spark, root)), SPEC)
-    return averages_of(kept, SPEC).select("ticker", "date", *[f"MOV_AVG_{n}D" for n in SPEC.ma_windows])
+    kept = panel.kept_panel(sources.bar_rows(_bars(spark, root)), SPEC)
+    return rolling.moving_averages(kept, SPEC).select("ticker", "date", *[f"MOV_AVG_{n}D" for n in SPEC.ma_windows])
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
-    kept = kept_panel(bar_rows(_bars(spark, root)), SPEC)
-    return volatility_of(kept, SPEC).select("ticker", "date", "STDEV_1D")
+    kept = panel.kept_panel(sources.bar_rows(_bars(spark, root)), SPEC)
+    return rolling.rolling_volatility(kept, SPEC).select("ticker", "date", "STDEV_1D")
 
 
 def date_range_slice(spark: SparkSession, root: str, start: str = "2020-01-01", end: str = "2020-12-31") -> DataFrame:
@@ -131,8 +119,8 @@ def select_fields(spark: SparkSession, root: str, tickers=None, fields=None, con
     """Chosen tickers (default: the universe ETFs) and fields (default:
     every column whose name contains ``MOV_AVG``) of the technicals."""
     tech = technicals_table(spark, root)
-    chosen = universe_of(read_table(spark, root, "instruments"), SPEC) if tickers is None else tickers
-    return select_of(tech, chosen, fields, contains)
+    chosen = technicals.universe_of(read_table(spark, root, "instruments"), SPEC) if tickers is None else tickers
+    return reshape.select_fields(tech, chosen, fields, contains)
 
 
 WIDE_TICKERS = ("VIX", "QMKT", "BNDL", "ERGY", "TCHX")
@@ -140,29 +128,29 @@ WIDE_FIELDS = ("PX_LAST", "CHG_PCT_1D")
 
 
 def wide_feature_panel(spark: SparkSession, root: str) -> DataFrame:
-    return wide_panel(technicals_table(spark, root), WIDE_TICKERS, WIDE_FIELDS)
+    return reshape.wide_panel(technicals_table(spark, root), WIDE_TICKERS, WIDE_FIELDS)
 
 
 LONG_FIELDS = ("CHG_PCT_1D", "MOV_AVG_5D", "STDEV_1D")
 
 
 def long_feature_panel(spark: SparkSession, root: str) -> DataFrame:
-    return long_panel(technicals_table(spark, root), LONG_FIELDS)
+    return reshape.long_panel(technicals_table(spark, root), LONG_FIELDS)
 
 
 def sorted_panel(spark: SparkSession, root: str) -> DataFrame:
-    return sort_panel(technicals_table(spark, root))
+    return reshape.sort_panel(technicals_table(spark, root))
 
 
 def feature_cross_section(spark: SparkSession, root: str, field: str = "CHG_PCT_1D", as_of=None) -> DataFrame:
-    return cross_section(technicals_table(spark, root), field, as_of)
+    return reshape.cross_section(technicals_table(spark, root), field, as_of)
 
 
 def universe_intersection(spark: SparkSession, root: str) -> DataFrame:
     """Universe ETFs that appear in the bar history on a valid-date row."""
     present = _bars(spark, root).where(is_date_text("date")).select("ticker").distinct()
-    return present.join(universe_of(read_table(spark, root, "instruments"), SPEC), "ticker", "left_semi")
+    return present.join(technicals.universe_of(read_table(spark, root, "instruments"), SPEC), "ticker", "left_semi")
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality_of(_bars(spark, root))
+    return quality.bar_quality_report(_bars(spark, root))

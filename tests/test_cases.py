@@ -142,3 +142,14 @@ def test_validation_splits_every_row(spark):
     assert valid.count() == 1
     assert rejected.count() == 6
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_load_daily_bars_accounts_for_every_row(spark, sf001):
+    from marketloom.jobs.bars import load_daily_bars
+    from marketloom.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "daily_bars")
+    valid, rejected = split_valid_bars(raw)
+    assert valid.count() + rejected.count() == raw.count()
+    assert rejected.count() > 0
+    assert load_daily_bars(spark, sf001).count() == valid.count()
