@@ -101,16 +101,17 @@ def subscriber_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     return tk.delivery_counts(sinks.read_partials(spark, folder, DELIVERY_PARTIAL_SCHEMA))
 
 
-DEDUP_SCHEMA = TRADE_TICKS + ", _price_key double"
+DEDUP_SCHEMA = TRADE_TICKS + ", _price_key double, _hour int"
 
 
 def tick_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """One copy of every distinct tick, however late its copies arrive:
-    each micro-batch keeps the ticks whose key is not yet in the table."""
+    each micro-batch keeps the ticks whose key is not yet in the table,
+    looking only at committed ticks of the same session and hour."""
     folder = _folder(spark, "tick_dedup_stream", root)
-    keyed = tk.dedup_key(stream_table(spark, root, "trade_ticks"))
-    sinks.append_new_rows(keyed, folder, tk.DEDUP_COLUMNS, DEDUP_SCHEMA, prune="session_date")
-    return sinks.committed_rows(spark, folder, DEDUP_SCHEMA).drop("_price_key")
+    keyed = tk.dedup_key(stream_table(spark, root, "trade_ticks")).withColumn("_hour", tk.hour_of_day("timestamp"))
+    sinks.append_new_rows(keyed, folder, tk.DEDUP_COLUMNS, DEDUP_SCHEMA, partition_by=("session_date", "_hour"))
+    return sinks.committed_rows(spark, folder, DEDUP_SCHEMA).select("session_date", "timestamp", "sym", "price")
 
 
 def latest_tick_per_symbol(spark: SparkSession, root: str) -> DataFrame:

@@ -100,8 +100,9 @@ def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 ROWS = "rows"
 
 
-def committed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows of every committed version under ``folder/rows``."""
+def committed_rows(spark: SparkSession, folder: str, schema: str, where=None) -> DataFrame:
+    """Rows of every committed version under ``folder/rows``; ``where``
+    filters on partition columns are pruned per version."""
     paths = []
     for name in list_dirs(spark, f"{folder}/{ROWS}"):
         path = f"{folder}/{ROWS}/{name}"
@@ -109,33 +110,45 @@ def committed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             paths.append(path)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    # Each version is its own table root (an empty batch has no partition
+    # folders at all), so versions are read one by one and stacked.
+    parts = [spark.read.schema(schema).parquet(p) for p in paths]
+    if where is not None:
+        parts = [p.where(where) for p in parts]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def append_new_rows(
-    stream: DataFrame, folder: str, keys: Sequence[str], schema: str, prune: str | None = None
+    stream: DataFrame, folder: str, keys: Sequence[str], schema: str, partition_by: Sequence[str]
 ) -> None:
     """Drain ``stream``, appending only rows whose ``keys`` are not yet in
-    the table: each micro-batch is first de-duplicated on its own (partial
-    aggregation collapses a hot group of copies before any shuffle), then
-    anti-joined, NULL-safe, against the committed rows. ``prune`` names a
-    column whose batch values limit which committed rows are read.
-
-    No streaming state is kept, and a batch replayed after a failure finds
-    its rows already committed and adds nothing.
+    the table.
+
+    Each micro-batch is first de-duplicated on its own, so partial
+    aggregation collapses a hot group of copies before any shuffle. The rest
+    is anti-joined, NULL-safe, against the committed rows of the partitions
+    the batch touches only: ``partition_by`` must be functions of the keys
+    (so a copy always lands in its original's partition), and the table is
+    written partitioned by them. No streaming state is kept, and a batch
+    replayed after a failure finds its rows committed and adds nothing.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(list(keys))
-        existing = committed_rows(spark, folder, schema)
-        if prune is not None:
-            values = [r[0] for r in fresh.select(prune).distinct().collect()]
-            existing = existing.where(F.col(prune).isin(values))
-        existing = existing.select(*[F.col(k).alias(f"_seen_{k}") for k in keys])
+        touched = fresh.select(*partition_by).distinct().collect()
+        if not touched:
+            return
+        prune = reduce(
+            lambda a, b: a | b,
+            [reduce(lambda x, y: x & y, [F.col(c) == F.lit(r[c]) for c in partition_by]) for r in touched],
+        )
+        existing = committed_rows(spark, folder, schema, prune).select(
+            *[F.col(k).alias(f"_seen_{k}") for k in keys]
+        )
         seen = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
         new = fresh.join(existing, seen, "left_anti")
-        new.write.mode("errorifexists").parquet(new_version(f"{folder}/{ROWS}"))
+        new.write.mode("errorifexists").partitionBy(*partition_by).parquet(new_version(f"{folder}/{ROWS}"))
 
     (
         stream.writeStream.foreachBatch(write_batch)

@@ -112,6 +112,13 @@ def dedup_key(ticks: DataFrame) -> DataFrame:
 
 DEDUP_COLUMNS = ("session_date", "timestamp", "sym", "_price_key")
 
+HOUR_MS = 60 * MINUTE_MS
+
+
+def hour_of_day(millis: str) -> Column:
+    """Hour bucket of a time of day in milliseconds (NULL stays NULL)."""
+    return F.floor(F.col(millis) / F.lit(HOUR_MS)).cast("int")
+
 
 def drop_copies(ticks: DataFrame) -> DataFrame:
     """One row per distinct tick, NaN prices equal to each other. On a
