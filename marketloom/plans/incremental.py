@@ -43,6 +43,10 @@ from marketloom.storage import complete_version, list_dirs, save_version
 
 EARLIEST = "0001-01-01"
 
+# Calendar days read back per session of context: weekends, holidays and
+# dropped stale sessions fit well inside three days per session.
+LOOKBACK_DAYS_PER_SESSION = 3
+
 
 def flag_stale(changes: DataFrame) -> DataFrame:
     stale = per_session(stale_dates(changes).select("date", F.lit(True).alias("_stale")))
@@ -108,7 +112,11 @@ class IncrementalTechnicals:
 
     def _write_segment(self, index: int, start: str, rows: DataFrame) -> None:
         cols = ["ticker", "date", *PRICES, *technical_columns(self.spec), "_filled", "_stale"]
-        save_version(rows.select(*cols), f"{self.segment_folder}/seg{index:04d}-from-{start}")
+        # Sorted by date within files, so the lookback of the next batch skips
+        # older row groups.
+        save_version(
+            rows.select(*cols).sortWithinPartitions("date"), f"{self.segment_folder}/seg{index:04d}-from-{start}"
+        )
 
     def run_batch(self, index: int, label: str, rows: DataFrame) -> None:
         """Apply batch ``index`` (bar rows, date parsed) and extend the table."""
@@ -144,9 +152,17 @@ class IncrementalTechnicals:
             .drop("session_index")
         )
         new_dense = grid.join(merged, ["ticker", "date"], "left")
+        # Only the last context_size kept sessions before d0 matter (plus the
+        # last dense row for the fill seed). Read a calendar lookback that
+        # normally holds them, pruned in the scan; widen to all history only
+        # when it holds fewer.
+        context_size = max(self.spec.vol_window, *self.spec.ma_windows) - 1
+        before = stored.where(F.col("date") < d0)
+        recent = before.where(F.col("date") >= F.date_sub(d0, LOOKBACK_DAYS_PER_SESSION * context_size))
+        if recent.where(~F.col("_stale")).select("date").distinct().count() >= context_size:
+            before = recent
         # Seed: each ticker's last stored row before d0, its close replaced by
         # the filled close so the forward fill continues across the boundary.
-        before = stored.where(F.col("date") < d0)
         last = Window.partitionBy("ticker").orderBy(F.col("date").desc())
         seed = (
             before.withColumn("_rank", F.row_number().over(last))
@@ -156,8 +172,7 @@ class IncrementalTechnicals:
         both = new_dense.withColumn("_seed", F.lit(False)).unionByName(seed, allowMissingColumns=True)
         changes = with_filled(with_pct_change(both, self.spec)).where(~F.col("_seed")).drop("_seed")
         flagged = flag_stale(changes)
-        # Context: the last vol_window - 1 kept sessions before d0.
-        context_size = max(self.spec.vol_window, *self.spec.ma_windows) - 1
+        # Context: the last context_size kept sessions before d0.
         kept_before = before.where(~F.col("_stale"))
         recent = kept_before.select("date").distinct().orderBy(F.col("date").desc()).limit(context_size)
         context = kept_before.join(per_session(recent), "date", "left_semi").select(
