@@ -1,0 +1 @@
+"""DataFrame operators: panel, rolling technicals, returns, index features, reshapes, positions, quality."""

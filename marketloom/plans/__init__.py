@@ -1,0 +1 @@
+"""Composed pipelines: technicals, feature blocks, matrices, snapshots, maintained tables."""

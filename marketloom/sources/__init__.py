@@ -1,0 +1 @@
+"""Table readers with declared schemas, bar validation, snapshots."""

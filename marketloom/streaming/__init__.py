@@ -1,0 +1 @@
+"""Tick and message transforms for batch and stream, and restartable sinks."""
