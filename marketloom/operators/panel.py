@@ -9,9 +9,10 @@ Partitioning: the merge aggregates on ``(ticker, date)`` with map-side
 partial aggregation, so repeated rows of a hot key collapse before the
 shuffle and no ticker ever holds more rows than there are sessions. All
 later per-ticker windows run on that bounded size and share one exchange on
-``ticker``. Per-session tables (calendar, stale dates, index rows) have one
-row per session, so their size is bounded by the calendar and they are
-broadcast back to the panel, which keeps the panel's ticker partitioning.
+``ticker``. Per-session tables (stale dates, index rows) have one row per
+session, so their size is bounded by the calendar and they are broadcast
+back to the panel, which keeps the panel's ticker partitioning; the calendar
+itself travels as one sorted array.
 """
 
 from __future__ import annotations
@@ -51,35 +52,34 @@ def merge_duplicate_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def shared_calendar(merged: DataFrame) -> DataFrame:
-    """Every session on which any ticker has a bar, numbered from 1.
+def calendar_dates(merged: DataFrame) -> Column:
+    """The shared calendar as one sorted array of dates, a scalar subquery.
 
-    The numbering is one ordered pass over the distinct dates, at most one
-    row per calendar day, after a distributed distinct.
+    ``collect_set`` de-duplicates map-side, so the single final task sees at
+    most one entry per session per partition and keeps one per session: the
+    array is bounded by the calendar (at most 366 dates a year), not by rows.
     """
-    dates = merged.select("date").distinct()
-    return dates.select(
-        "date", F.row_number().over(Window.orderBy("date")).cast("int").alias("session_index")
+    return merged.select(F.sort_array(F.collect_set("date"))).scalar()
+
+
+def shared_calendar(merged: DataFrame) -> DataFrame:
+    """Every session on which any ticker has a bar, numbered from 1 in date
+    order by its position in the sorted calendar array."""
+    days = merged.agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    return days.select(F.posexplode("dates").alias("position", "date")).select(
+        "date", (F.col("position") + 1).cast("int").alias("session_index")
     )
 
 
-def dense_panel(merged: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def dense_panel(merged: DataFrame) -> DataFrame:
     """Every ticker of ``merged`` on every calendar session; prices NULL
     where the ticker has no bar. Row count is tickers times sessions.
 
-    The grid is generated per ticker from the session count (a scalar
-    subquery) and numbered sessions are looked up by an equi-join on the
-    broadcast calendar, so no pairs are formed beyond the output rows.
+    Each ticker row expands the calendar array in place, so the grid is
+    generated without a join or any pair beyond the output rows; it then
+    meets the bars in one equi-join on ``(ticker, date)``.
     """
-    calendar = shared_calendar(merged) if calendar is None else calendar
-    sessions = calendar.select(F.max("session_index")).scalar()
-    grid = (
-        merged.select("ticker")
-        .distinct()
-        .select("ticker", F.explode(F.sequence(F.lit(1), sessions)).alias("session_index"))
-        .join(per_session(calendar), "session_index")
-        .drop("session_index")
-    )
+    grid = merged.select("ticker").distinct().select("ticker", F.explode(calendar_dates(merged)).alias("date"))
     return grid.join(merged, ["ticker", "date"], "left")
 
 

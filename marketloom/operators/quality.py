@@ -7,24 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text, nan_to_null, parse_date_text
-from marketloom.operators.panel import merge_duplicate_bars, per_session, shared_calendar
+from marketloom.operators.panel import calendar_dates, merge_duplicate_bars
 from marketloom.sources.bars import bar_rows
 
 
-def calendar_counts(raw: DataFrame) -> DataFrame:
-    """For every valid date in the data: whether it is a calendar session
-    and how many calendar sessions fall on or before it.
-
-    One row per distinct valid date, so the ordered running count runs over
-    a table bounded by the days the data spans.
-    """
-    cal = shared_calendar(merge_duplicate_bars(bar_rows(raw))).select("date", F.lit(1).alias("is_session"))
-    days = raw.where(is_date_text("date")).select(parse_date_text("date").alias("date")).distinct()
-    flagged = days.join(cal, "date", "left").select("date", F.coalesce("is_session", F.lit(0)).alias("is_session"))
-    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return flagged.withColumn("sessions_upto", F.sum("is_session").over(upto))
-
-
 def bar_quality_report(raw: DataFrame) -> DataFrame:
     valid = is_date_text("date")
     day = parse_date_text("date")
@@ -35,26 +21,29 @@ def bar_quality_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.greatest(*[F.col(c) == 0 for c in PRICES])).alias("zero_price"),
         F.count_if(F.col("high") < F.col("low")).alias("high_below_low"),
     )
+    calendar = calendar_dates(merge_duplicate_bars(bar_rows(raw)))
     per_day = (
         raw.where(valid)
         .groupBy("ticker", day.alias("date"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("is_session", F.array_contains(calendar, F.col("date")))
     )
-    cal = per_session(calendar_counts(raw))
-    own = per_day.join(cal, "date")
     span = Window.partitionBy("ticker")
-    own = own.withColumns({"first_date": F.min("date").over(span), "last_date": F.max("date").over(span)})
+    own = per_day.withColumns({"first_date": F.min("date").over(span), "last_date": F.max("date").over(span)})
     inside = (F.col("date") > F.col("first_date")) & (F.col("date") < F.col("last_date"))
     spans = own.groupBy("ticker").agg(
         F.count_if(F.col("n") >= 2).alias("repeated_keys"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.min_by("sessions_upto", "date").alias("upto_first"),
-        F.max_by(F.struct("sessions_upto", "is_session"), "date").alias("at_last"),
-        F.count_if(inside & (F.col("is_session") == 1)).alias("own_inside"),
+        F.count_if(inside & F.col("is_session")).alias("own_inside"),
+    )
+    # Calendar sessions strictly inside the ticker's span, counted on the
+    # sorted calendar array: at most one pass over the sessions per ticker.
+    spans = spans.withColumn("_calendar", calendar)
+    between = F.size(
+        F.filter("_calendar", lambda d: (d > F.col("first_date")) & (d < F.col("last_date")))
     )
-    between = F.col("at_last.sessions_upto") - F.col("at_last.is_session") - F.col("upto_first")
-    missing = F.when(F.col("first_date") < F.col("last_date"), between - F.col("own_inside")).otherwise(F.lit(0))
+    missing = between - F.col("own_inside")
     report = counts.join(spans, "ticker", "left")
     return report.select(
         "ticker",

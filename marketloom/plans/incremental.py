@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import PRICES
 from marketloom.operators.panel import (
     by_ticker,
+    calendar_dates,
     dense_panel,
     per_session,
-    shared_calendar,
     stale_dates,
     with_pct_change,
 )
@@ -144,13 +144,7 @@ class IncrementalTechnicals:
         d0 = F.to_date(F.lit(start))
         merged = self.bars.bars().where(F.col("date") >= d0)
         tickers = stored.select("ticker").distinct()
-        calendar = shared_calendar(merged)
-        sessions = calendar.select(F.max("session_index")).scalar()
-        grid = (
-            tickers.select("ticker", F.explode(F.sequence(F.lit(1), sessions)).alias("session_index"))
-            .join(per_session(calendar), "session_index")
-            .drop("session_index")
-        )
+        grid = tickers.select("ticker", F.explode(calendar_dates(merged)).alias("date"))
         new_dense = grid.join(merged, ["ticker", "date"], "left")
         # Only the last context_size kept sessions before d0 matter (plus the
         # last dense row for the fill seed). Read a calendar lookback that
