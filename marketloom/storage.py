@@ -62,16 +62,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file in one create call (overwrite allowed)."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode()))
-    finally:
-        out.close()
-
-
 def complete_version(spark: SparkSession, folder: str) -> str | None:
     """Newest fully committed version under ``folder``, if any.
 
