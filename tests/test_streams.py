@@ -98,3 +98,49 @@ def test_daily_bars_from_ticks_use_regular_session(spark):
     by_key = {(r[0], r[1]): r for r in got}
     assert by_key[(D1, "QMKT")] == (D1, "QMKT", 10.0, 12.0, 8.0, 12.0, 7)
     assert (D1, "") not in by_key
+
+
+def test_partials_of_uncommitted_batches_are_ignored(spark):
+    from marketloom.jobs.ticks import DELIVERY_PARTIAL_SCHEMA
+    from marketloom.storage import save_version
+    from marketloom.streaming import sinks
+
+    folder = os.path.join(fresh_root(), "sink")
+    stream_root = fresh_root()
+    write_ticks(stream_root, "trade_ticks.parquet", FIRST)
+    stream = spark.readStream.schema(jobs.TRADE_TICKS).option("pathGlobFilter", "trade_ticks*.parquet").parquet(stream_root)
+    sinks.append_partials(
+        stream, folder, lambda b: b.groupBy(b.sym.alias("subscriber"), "session_date").count().withColumnRenamed("count", "ticks")
+    )
+    committed = spark_rows(sinks.read_partials(spark, folder, DELIVERY_PARTIAL_SCHEMA))
+    # A fully written partial of a batch the checkpoint never committed, as
+    # left by a stop between the write and the commit.
+    save_version(
+        spark.createDataFrame([("QMKT", D1, 1000)], DELIVERY_PARTIAL_SCHEMA),
+        f"{folder}/{sinks.PARTS}/batch={999:012d}",
+    )
+    assert_same_rows(spark_rows(sinks.read_partials(spark, folder, DELIVERY_PARTIAL_SCHEMA)), committed)
+
+
+def test_fan_out_writes_a_folder_per_subscriber(spark):
+    from marketloom.storage import list_dirs
+
+    root = fresh_root()
+    rows = [(34200000 + i, sym.encode(), float(i)) for i, sym in enumerate(["QMKT", "BNDL", "ERGY", "QMKT"])]
+    row_type = pa.struct([("timestamp", pa.int32()), ("sym", pa.binary()), ("price", pa.float64())])
+    message_schema = pa.schema([
+        ("msg_id", pa.int64()), ("session_date", pa.date32()), ("received_at", pa.timestamp("us", tz="UTC")),
+        ("fn", pa.string()), ("tbl", pa.string()), ("rows", pa.list_(row_type)),
+    ])
+    messages = pa.table({
+        "msg_id": [1], "session_date": [D1], "received_at": [dt.datetime(2024, 1, 2, 14, 30, tzinfo=dt.timezone.utc)],
+        "fn": ["upd"], "tbl": ["trade"],
+        "rows": [[{"timestamp": t, "sym": s, "price": p} for t, s, p in rows]],
+    }, schema=message_schema)
+    pq.write_table(messages, os.path.join(root, "tick_messages.parquet"))
+    subs = pa.table({"subscriber": ["a", "b", "b"], "tbl": ["trade"] * 3, "sym": ["QMKT", "BNDL", "QMKT"]})
+    pq.write_table(subs, os.path.join(root, "subscriptions.parquet"))
+    got = spark_rows(jobs.subscriber_fan_out(spark, root))
+    assert sorted((r[0], r[2]) for r in got) == [("a", "QMKT"), ("a", "QMKT"), ("b", "BNDL"), ("b", "QMKT"), ("b", "QMKT")]
+    sink = jobs._folder(spark, "subscriber_fan_out", root) + "/table"
+    assert sorted(n for n in list_dirs(spark, sink) if n.startswith("subscriber=")) == ["subscriber=a", "subscriber=b"]
