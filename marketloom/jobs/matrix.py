@@ -80,6 +80,11 @@ def complete_dates(spark: SparkSession, root: str) -> DataFrame:
     return mx.complete_date_counts(mx.choose(full_matrix_snapshot(spark, root), SPEC), SPEC)
 
 
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly distribution of every column of the inference matrix."""
+    return mx.feature_drift(inference_feature_matrix(spark, root), SPEC)
+
+
 def label_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit of the label on the features over the training
     matrix, scored on the inference matrix: ticker, date, label, prediction.

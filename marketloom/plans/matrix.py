@@ -101,3 +101,22 @@ def split_xy(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataF
         matrix.select("ticker", "date", *spec.features),
         matrix.select("ticker", "date", *spec.labels),
     )
+
+
+def feature_drift(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per matrix column and calendar month: rows, NULLs, mean, sample
+    deviation, minimum and maximum, to spot regime shifts before retraining.
+
+    The columns are unpivoted into ``(field, value)`` rows and aggregated
+    with partial aggregation, so one month of every ticker never lands as
+    raw rows in a single task.
+    """
+    long = matrix.unpivot(["ticker", "date"], list(spec.columns), "field", "value")
+    return long.groupBy("field", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
