@@ -85,20 +85,47 @@ def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return mx.feature_drift(inference_feature_matrix(spark, root), SPEC)
 
 
-def label_regression_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares fit of the label on the features over the training
-    matrix, scored on the inference matrix: ticker, date, label, prediction.
-
-    The fit aggregates the normal equations on the executors (one pass over
-    the training rows); only the coefficient vector reaches the driver.
-    """
+def _fit(train: DataFrame):
+    """Least-squares fit of the label on the features (normal equations
+    aggregated on the executors; only coefficients reach the driver)."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    label = SPEC.labels[0]
     assemble = VectorAssembler(inputCols=list(SPEC.features), outputCol="features", handleInvalid="skip")
-    train = assemble.transform(training_feature_matrix(spark, root)).select("features", F.col(label).alias("label"))
-    model = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0).fit(train)
+    rows = assemble.transform(train).select("features", F.col(SPEC.labels[0]).alias("label"))
+    return LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0).fit(rows)
+
+
+def _score(model, rows: DataFrame) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
     scoring = VectorAssembler(inputCols=list(SPEC.features), outputCol="features", handleInvalid="keep")
-    scored = model.transform(scoring.transform(inference_feature_matrix(spark, root)))
-    return scored.select("ticker", "date", F.col(label).alias("label"), "prediction")
+    scored = model.transform(scoring.transform(rows))
+    return scored.select("ticker", "date", F.col(SPEC.labels[0]).alias("label"), "prediction")
+
+
+def label_regression_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares fit of the label on the features over the training
+    matrix, scored on the inference matrix: ticker, date, label, prediction."""
+    return _score(_fit(training_feature_matrix(spark, root)), inference_feature_matrix(spark, root))
+
+
+# Training rows from this date on are held out of the fit and scored.
+HOLDOUT_FROM = "2023-01-01"
+
+
+def label_regression_holdout(spark: SparkSession, root: str, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
+    """Out-of-sample check of the regression: fit on training rows before
+    ``holdout_from``, score the later ones, and report per ticker the rows,
+    root mean squared error, mean error (bias) and the correlation of
+    prediction and label."""
+    train = training_feature_matrix(spark, root)
+    cut = F.to_date(F.lit(holdout_from))
+    scored = _score(_fit(train.where(F.col("date") < cut)), train.where(F.col("date") >= cut))
+    error = F.col("prediction") - F.col("label")
+    return scored.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(error).alias("bias"),
+        F.corr("prediction", "label").alias("correlation"),
+    )

@@ -17,3 +17,22 @@ def test_fit_matches_normal_equations(spark, sf001):
     assert len(merged) > 1000
     expected = np.column_stack([np.ones(len(merged)), merged[list(spec.features)].to_numpy(float)]) @ coef
     np.testing.assert_allclose(merged["prediction"].to_numpy(float), expected, rtol=1e-6, atol=1e-9)
+
+
+def test_holdout_matches_brute_force(spark, sf001):
+    spec = matrix.SPEC
+    train = matrix.training_feature_matrix(spark, sf001).toPandas()
+    cut = np.datetime64(matrix.HOLDOUT_FROM)
+    dates = train["date"].astype("datetime64[ns]")
+    fit_rows, held = train[dates < cut], train[dates >= cut]
+    assert len(fit_rows) > 100 and len(held) > 100
+    x = np.column_stack([np.ones(len(fit_rows)), fit_rows[list(spec.features)].to_numpy(float)])
+    coef, *_ = np.linalg.lstsq(x, fit_rows[spec.labels[0]].to_numpy(float), rcond=None)
+    pred = np.column_stack([np.ones(len(held)), held[list(spec.features)].to_numpy(float)]) @ coef
+    err = pred - held[spec.labels[0]].to_numpy(float)
+    got = {r.ticker: r for r in matrix.label_regression_holdout(spark, sf001).collect()}
+    for ticker in held["ticker"].unique():
+        mask = (held["ticker"] == ticker).to_numpy()
+        assert got[ticker].rows == mask.sum()
+        np.testing.assert_allclose(got[ticker].rmse, np.sqrt(np.mean(err[mask] ** 2)), rtol=1e-6)
+        np.testing.assert_allclose(got[ticker].bias, np.mean(err[mask]), rtol=1e-6, atol=1e-9)
