@@ -76,7 +76,14 @@ def trade_subscriptions(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def route(ticks: DataFrame, pairs: DataFrame, broadcast_limit: int = 1_000_000, salt_buckets: int = 16) -> DataFrame:
+# Subscription pairs broadcast at most: about 10 MB of short names, small
+# enough to ship to every executor of a large cluster.
+BROADCAST_PAIRS_LIMIT = 250_000
+
+
+def route(
+    ticks: DataFrame, pairs: DataFrame, broadcast_limit: int = BROADCAST_PAIRS_LIMIT, salt_buckets: int = 16
+) -> DataFrame:
     """Each tick once per subscriber listing its ticker.
 
     The subscription pairs are counted first (a small static table): up to
