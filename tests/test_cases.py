@@ -153,3 +153,32 @@ def test_load_daily_bars_accounts_for_every_row(spark, sf001):
     assert valid.count() + rejected.count() == raw.count()
     assert rejected.count() > 0
     assert load_daily_bars(spark, sf001).count() == valid.count()
+
+
+def test_exposure_uses_earliest_capture(spark):
+    from marketloom.operators.positions import position_exposure_at_open
+    from marketloom.sources.tables import OPEN_SNAPSHOTS
+
+    t0, t1 = dt.datetime(2024, 1, 3, 14, 30), dt.datetime(2024, 1, 3, 14, 31)
+    snaps = spark.createDataFrame(
+        [("20240103", "AAA", 10.0, None, None, None, None, t1), ("20240103", "AAA", 12.0, None, None, None, None, t0),
+         ("20240103", "BBB", 7.0, None, None, None, None, t0), ("20240103", "BBB", 6.0, None, None, None, None, t0),
+         ("20240103", "CCC", None, None, None, None, None, t0), ("20240103", "CCC", 5.0, None, None, None, None, t1),
+         ("20240102", "DDD", 9.0, None, None, None, None, t0)],
+        OPEN_SNAPSHOTS,
+    )
+    positions = spark.createDataFrame(
+        [("A1", "AAA", "STK", 2.0, 1.0), ("A1", "BBB", "STK", -3.0, 1.0), ("A1", "CCC", "STK", 4.0, 1.0),
+         ("A1", "DDD", "STK", 1.0, 1.0), ("A2", "AAA", "STK", 1.0, 1.0)],
+        "account string, ticker string, sec_type string, shares double, avg_cost double",
+    )
+    instruments = spark.createDataFrame(
+        [(t, "etf", True, True, D(2017, 1, 2)) for t in ("AAA", "BBB", "CCC", "DDD")],
+        "ticker string, kind string, in_universe boolean, tradable boolean, first_session date",
+    )
+    got = spark_rows(position_exposure_at_open(positions, instruments, snaps))
+    assert_same_rows(
+        got,
+        [("A1", "AAA", 2.0, 12.0, 24.0), ("A1", "BBB", -3.0, 6.0, -18.0), ("A1", "CCC", 4.0, None, None),
+         ("A1", "DDD", 1.0, None, None), ("A2", "AAA", 1.0, 12.0, 12.0)],
+    )
