@@ -182,3 +182,19 @@ def test_exposure_uses_earliest_capture(spark):
         [("A1", "AAA", 2.0, 12.0, 24.0), ("A1", "BBB", -3.0, 6.0, -18.0), ("A1", "CCC", 4.0, None, None),
          ("A1", "DDD", 1.0, None, None), ("A2", "AAA", 1.0, 12.0, 12.0)],
     )
+
+
+def test_index_opening_level_ties_and_absence(spark):
+    from marketloom.operators.index import index_opening_level
+    from marketloom.sources.tables import OPEN_SNAPSHOTS
+
+    t0, t1 = dt.datetime(2024, 1, 3, 14, 30), dt.datetime(2024, 1, 3, 14, 31)
+    snaps = spark.createDataFrame(
+        [("20240103", "VIX", 14.0, None, None, None, None, t0), ("20240103", "VIX", 13.5, None, None, None, None, t0),
+         ("20240103", "VIX", 12.0, None, None, None, None, t1), ("20240103", "vix", 1.0, None, None, None, None, t0),
+         ("20240104", "AAA", 10.0, None, None, None, None, t0)],
+        OPEN_SNAPSHOTS,
+    )
+    assert spark_rows(index_opening_level(snaps, as_of="2024-01-03")) == [(D(2024, 1, 3), 13.5)]
+    # The latest session has no index capture: empty, not an error.
+    assert spark_rows(index_opening_level(snaps)) == []
