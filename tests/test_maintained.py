@@ -68,3 +68,29 @@ def test_incremental_equals_full_build(spark, sf001):
     job = IncrementalTechnicals(spark, location(spark, "tables", "technicals", SPEC.digest(sf001, "2024-07-01")))
     starts = [start for _, start, _ in job.segments()]
     assert starts[-1] >= "2024-07-01", "the second batch must extend, not rebuild"
+
+
+def test_upsert_resumes_after_a_stop_mid_batch(spark):
+    from marketloom.plans.maintained import PartialBarTable, bar_partials
+    from marketloom.storage import new_version
+
+    folder = location(spark, "tests", "upsert-" + os.path.basename(tempfile.mkdtemp()))
+    table = PartialBarTable(spark, folder)
+    d = spark.createDataFrame([("AAA", "2024-01-02", 10.0), ("AAA", "2024-01-03", 11.0)], "ticker string, date string, close double")
+    base = d.selectExpr("ticker", "to_date(date) AS date", "close AS open", "close AS high", "close AS low", "close")
+    table.ensure_base(base)
+    snap = spark.createDataFrame([("AAA", "2024-01-03", 13.0)], "ticker string, date string, close double")
+    snap = snap.selectExpr("ticker", "to_date(date) AS date", "close AS open", "CAST(NULL AS double) AS high",
+                           "CAST(NULL AS double) AS low", "CAST(NULL AS double) AS close")
+    # A delta written up to its last file but never committed, as left by a
+    # stop mid-batch.
+    partial = new_version(table.batch_folder)
+    bar_partials(snap.withColumn("batch", F.lit("20240103")), "batch").write.partitionBy("batch").parquet(partial)
+    os.remove(partial.removeprefix("file:") + "/_SUCCESS")
+    assert table.applied_batches() == set()
+    label = F.date_format("date", "yyyyMMdd")
+    table.apply(snap, label)
+    table.apply(snap, label)
+    assert table.applied_batches() == {"20240103"}
+    got = {r.date.isoformat(): (r.open, r.close) for r in table.bars().collect()}
+    assert got == {"2024-01-02": (10.0, 10.0), "2024-01-03": (12.0, 11.0)}
