@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from marketloom.storage import checkpointed
 
@@ -40,8 +40,14 @@ def category(value: Column) -> Column:
     return F.crc32(value.cast("string")) / float(1 << 32)
 
 
+def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], columns: str) -> DataFrame:
+    """Whole numbers as a table inside the plan: no job makes it."""
+    values = ", ".join("(" + ", ".join(f"{v}L" for v in row) + ")" for row in rows)
+    return spark.sql(f"select * from values {values} as t({columns})")
+
+
 def _keys(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
-    """``id``, ``weight`` and one key per dimension."""
+    """``id``, ``weight``, one key per dimension, and the root as ``node``."""
     total = rows.agg(F.sum("weight")).first()[0] or 0
     light = max(1, total // (16 * shards))
     groups = rows.groupBy("group_id").agg(
@@ -53,15 +59,16 @@ def _keys(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
         "id",
         "weight",
         F.array(*[F.shiftleft(scaled(F.col(f"group_{d}")), GROUP_BITS + SALT_BITS) + tail for d in dimensions]).alias("keys"),
+        F.lit(0).cast("long").alias("node"),
     )
 
 
 def _descend(points: DataFrame, cuts: list[tuple[int, int, int, int, int]]) -> DataFrame:
     """Move the rows of every node that was split to the child they fall in."""
-    table = points.sparkSession.createDataFrame(cuts, "node long, dim int, cut long, low_node long, high_node long")
+    table = _small_table(points.sparkSession, cuts, "node, dim, cut, low_node, high_node")
     # One row per node: no more than there are shards.
     joined = points.join(F.broadcast(table), "node", "left")
-    child = F.when(F.element_at("keys", F.col("dim") + 1) <= F.col("cut"), F.col("low_node")).otherwise(F.col("high_node"))
+    child = F.when(F.element_at("keys", (F.col("dim") + 1).cast("int")) <= F.col("cut"), F.col("low_node")).otherwise(F.col("high_node"))
     return joined.select("id", "weight", "keys", F.coalesce(child, F.col("node")).alias("node"))
 
 
@@ -83,12 +90,12 @@ def _cuts(points: DataFrame, leaves: dict[int, int], dimensions: int) -> dict[in
     found = {}
     while search:
         step = [(n, d, lo, hi, -(-(hi - lo + 1) // BINS)) for n, (d, lo, hi, _, _) in search.items()]
-        table = points.sparkSession.createDataFrame(step, "node long, dim int, lo long, hi long, width long")
-        key = F.element_at("keys", F.col("dim") + 1)
+        table = _small_table(points.sparkSession, step, "node, dim, lo, hi, width")
+        key = F.element_at("keys", (F.col("dim") + 1).cast("int"))
         bins = (
             points.join(F.broadcast(table), "node")
             .where(key.between(F.col("lo"), F.col("hi")))
-            .groupBy("node", F.expr("(element_at(keys, dim + 1) - lo) div width").alias("bin"))
+            .groupBy("node", F.expr("(element_at(keys, int(dim + 1)) - lo) div width").alias("bin"))
             .agg(F.sum("weight").alias("weight"))
         )
         histogram = defaultdict(list)
@@ -119,7 +126,7 @@ def assign(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
     and the dimensions as numbers from 0 to 1. An empty table gives an empty
     result.
     """
-    points = checkpointed(_keys(rows, dimensions, shards)).withColumn("node", F.lit(0).cast("long"))
+    points = checkpointed(_keys(rows, dimensions, shards))
     leaves, first_shard = {0: shards}, {0: 0}
     while any(n > 1 for n in leaves.values()):
         cuts = _cuts(points, leaves, len(dimensions))
@@ -134,8 +141,8 @@ def assign(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
             leaves[node] = 0
             moves.append((node, d, cut, low, high))
         points = _descend(points, moves)
-    table = rows.sparkSession.createDataFrame(list(first_shard.items()), "node long, shard int")
-    return points.join(F.broadcast(table), "node").select("id", "shard")
+    table = _small_table(rows.sparkSession, list(first_shard.items()), "node, shard")
+    return points.join(F.broadcast(table), "node").select("id", F.col("shard").cast("int").alias("shard"))
 
 
 def shards_for(total_bytes: int, target_bytes: int) -> int:
