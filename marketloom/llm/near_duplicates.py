@@ -9,8 +9,9 @@ link counts only after the two full sets were compared.
 A group of thousands of similar documents never becomes thousands squared
 pairs: in each round a document meets one other document of a band it shares,
 and bands whose documents are all connected already are done. What is left
-after those rounds, bands that hold texts which are similar but not linked,
-is compared in full, so no link is lost there.
+after those rounds are families of texts that are similar but not all linked.
+Their sets are compared in blocks by matrix products, which yield a few links
+per block and never a table of pairs; a large family is cut into many blocks.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ SHINGLE_WORDS = 5
 # A pair with similarity 0.85 shares no band once in 220,000 times.
 BANDS, ROWS = 26, 6
 MIN_PERCENT = 85
-MEETING_ROUNDS = 4
+MEETING_ROUNDS = 2
+# Members of a family on one side of a block.
+BLOCK_DOCS = 500
 # Shingles whose coordinates are worked out together, to stay in cache.
 _CHUNK = 1 << 14
 
@@ -123,41 +126,74 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return arrays.map_texts(pairs.join(own, "u").join(other, "v"), _linked, "u long, v long")
 
 
+def _common(names: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """How many names each two of ``n`` texts share."""
+    _, code, counts = np.unique(names, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    common = np.diag(np.bincount(owners[~shared[code]], minlength=n)).astype(np.float32)
+    column, owner = (np.cumsum(shared) - 1)[code[shared[code]]], owners[shared[code]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for low in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, (low, low + 4096))
+        part = np.zeros((n, 4096), dtype=np.float32)
+        part[owner[a:b], column[a:b] - low] = 1
+        common += part @ part.T
+    return common
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """Links that connect the similar texts of each block."""
+    ids, block = table.column("rep").to_numpy(), table.column("block").to_numpy()
+    texts = table.column("text").to_pylist()
+    out = [np.zeros((2, 0), dtype=np.int64)]
+    order = np.argsort(block, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+        common = _common(*shingles([texts[i] for i in rows]), len(rows))
+        size = np.diag(common)
+        linked = 100 * common >= MIN_PERCENT * (size[:, None] + size[None, :] - common)
+        label, before = np.arange(len(rows)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(linked, label, len(rows)).min(axis=1)
+        out.append(np.stack((ids[rows], ids[rows[label]]))[:, label != np.arange(len(rows))])
+    u, v = np.concatenate(out, axis=1)
+    return pa.table({"u": u, "v": v})
+
+
+def _compare_families(guests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links among documents that share bands, directly or through others."""
+    families = components(guests.select(F.col("rep").alias("u"), F.col("host.rep").alias("v")))
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("sides"))
+    side = F.pmod(F.xxhash64("node"), F.col("sides"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("other")
+    members = families.join(sizes, "component").select("component", F.col("node").alias("rep"), side.alias("side"), other)
+    block = F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other"))
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.select("rep", block.alias("block")).withColumn("bucket", F.pmod("block", F.lit(buckets)))
+    return dealt.join(texts, "rep").groupBy("bucket").applyInArrow(_link_blocks, "u long, v long")
+
+
 def _links(entries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Components of representatives, from ``entries`` (``band``, ``rep``,
-    ``n``)."""
+    """Components of representatives, from ``entries`` (``band``, ``rep``)."""
     shared = entries.groupBy("band").agg(F.count("*").alias("docs")).where("docs > 1").select("band")
     entries = checkpointed(entries.join(shared, "band"))
     wanted = entries.select("rep").distinct()
     texts = checkpointed(arrays.text_rows(docs).withColumnRenamed("doc_id", "rep").join(wanted, "rep", "left_semi"))
 
-    edges = tested = entries.sparkSession.createDataFrame([], "u long, v long")
+    edges = entries.sparkSession.createDataFrame([], "u long, v long")
     placed = entries.withColumn("component", F.col("rep"))
     for turn in range(MEETING_ROUNDS + 1):
         # Documents of a band that are not connected to its host yet.
-        host = F.min_by(F.struct("rep", "component", "n"), F.struct(F.xxhash64("rep", F.lit(turn)) if turn else "rep", "rep"))
+        host = F.min_by(F.struct("rep", "component"), F.struct(F.xxhash64("rep", F.lit(turn)) if turn else "rep", "rep"))
         bands = placed.groupBy("band").agg(host.alias("host"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-        open_bands = bands.where("lo != hi").select("band", "host")
-        guests = placed.join(open_bands, "band")
-        if turn < MEETING_ROUNDS:
-            apart = guests.where("component != host.component")
-            met = apart.groupBy("rep").agg(F.min("host.rep").alias("host"))
-            pairs = met.select(F.greatest("rep", "host").alias("u"), F.least("rep", "host").alias("v")).distinct()
-        else:
-            right = guests.select("band", F.col("rep").alias("v"), F.col("component").alias("other"), F.col("n").alias("m"))
-            similar = F.expr(f"100 * least(n, m) >= {MIN_PERCENT} * greatest(n, m)")
-            apart = guests.join(right, "band").where((F.col("rep") > F.col("v")) & (F.col("component") != F.col("other")) & similar)
-            pairs = apart.select(F.col("rep").alias("u"), "v").distinct()
-        pairs = checkpointed(pairs.join(tested, ["u", "v"], "left_anti"))
-        if pairs.isEmpty():
-            continue
-        tested = tested.union(pairs)
+        guests = placed.join(bands.where("lo != hi").select("band", "host"), "band")
+        if turn == MEETING_ROUNDS:
+            return components(edges.union(_compare_families(checkpointed(guests), texts)))
+        met = guests.where("component != host.component").groupBy("rep").agg(F.min("host.rep").alias("host"))
+        pairs = met.select(F.greatest("rep", "host").alias("u"), F.least("rep", "host").alias("v")).distinct()
         edges = edges.union(checkpointed(_verify(pairs, texts)))
-        labels = checkpointed(components(edges))
-        placed = entries.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "component", F.coalesce("component", "rep")
-        )
-    return components(edges)
+        labels = components(edges).withColumnRenamed("node", "rep")
+        placed = entries.join(labels, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -174,7 +210,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Documents with one set are linked; the smallest stands for them.
     same = ["set_a", "set_b", "n_shingles"]
     classes = checkpointed(full.groupBy(same).agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")))
-    entries = classes.select(F.explode("bands").alias("band"), "rep", F.col("n_shingles").alias("n"))
+    entries = classes.select(F.explode("bands").alias("band"), "rep")
     linked = _links(entries, docs).withColumnRenamed("node", "rep")
     named = classes.join(linked, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
