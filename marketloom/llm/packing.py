@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, e
 
     def cut(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
         out: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids")}
-        encoded = tokens.encoder(tokenizer).encode([t.decode() for t in texts])
+        encoded = tokens.encoder(tokenizer).encode(texts)
         for doc_id, ids in zip(arrays.long_ids(part).tolist(), encoded):
             ids += end
             total = len(ids) // 4

@@ -82,7 +82,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
-        made = tokens.encoder(tokenizer).encode([t.decode() for t in texts])
+        made = tokens.encoder(tokenizer).encode(texts)
         return {"doc_id": part.column("doc_id"), "ids": [ids + end for ids in made]}
 
     writer = arrays.map_texts(arrays.text_rows(docs), encode, "doc_id long, ids binary").write

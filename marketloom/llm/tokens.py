@@ -1,10 +1,11 @@
 """Token ids of whole texts, from a tokenizer file, at corpus speed.
 
 Natural text repeats its words, so each worker keeps the ids of the words it
-has met and asks the tokenizer only for new ones. Texts are cut before single
-spaces, where a byte-level tokenizer always cuts too; a text with white space
-on both sides of a space is encoded in one piece, since its runs of spaces
-form tokens of their own. The ids equal those of the whole text.
+has met, under their 64-bit hashes, and asks the tokenizer only for new ones.
+Texts are cut before single spaces, where a byte-level tokenizer always cuts
+too; a text with white space on both sides of a space is encoded in one piece,
+since its runs of spaces form tokens of their own. The ids equal those of the
+whole text.
 """
 
 from __future__ import annotations
@@ -15,50 +16,102 @@ import re
 
 import numpy as np
 
-# Words kept by one worker: some 150 bytes each.
-CACHED_WORDS = 1 << 20
+from marketloom.llm import arrays
+
+# Words kept by one worker: some 30 bytes each.
+CACHED_WORDS = 1 << 21
+# New words are kept apart until there are so many, then sorted in.
+NEW_WORDS = 1 << 17
 
 _INNER_SPACE = re.compile(r"\s \s")
 
 
+class _Known:
+    """Ids of words by hash: one sorted array and one flat array of ids."""
+
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
+        order = np.argsort(keys)
+        self.raw = (keys, sizes, ids)
+        self.keys, self.sizes, self.starts = keys[order], sizes[order], (np.cumsum(sizes) - sizes)[order]
+        self.ids = ids
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[place] == keys, place
+
+    def merged(self, other: "_Known") -> "_Known":
+        return _Known(*(np.concatenate(pair) for pair in zip(self.raw, other.raw)))
+
+
+def _nothing() -> _Known:
+    return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, "<u4"))
+
+
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids."""
+    """Encodes UTF-8 texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         # Names of special tokens that occur in a text are ordinary text.
         self._tokenizer.encode_special_tokens = True
-        self._limit = cached_words
-        self._ids: dict[str, bytes] = {}
+        self._old, self._new = _nothing(), _nothing()
 
-    def _encode(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
+        """The ids of one text, without the words kept."""
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of words that follow a space; one call encodes all."""
-        made = self._tokenizer.encode([" " + w for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(made.ids, dtype="<u4").tobytes()
-        bounds = (np.searchsorted(np.array(made.word_ids), np.arange(len(words) + 1)) * 4).tolist()
-        self._ids.update(zip(words, [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text. Words met since the cache was last halved
-        stay in it; older ones are learnt again when they come back."""
-        split = [None if _INNER_SPACE.search(text) else text.split(" ") for text in texts]
-        met = set().union(*[words[1:] for words in split if words])
-        if len(self._ids) + len(met) > self._limit:
-            self._ids = {w: self._ids[w] for w in met if w in self._ids}
-        new = [w for w in met if w not in self._ids]
-        if new:
-            self._learn(new)
-        ids = self._ids
-        return [
-            self._encode(text) if words is None else self._encode(words[0]) + b"".join([ids[w] for w in words[1:]])
-            for text, words in zip(texts, split)
-        ]
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        made = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        word_of = np.array(made.word_ids, dtype=np.int64)
+        learnt = _Known(keys, np.bincount(word_of, minlength=len(words)), np.array(made.ids, dtype="<u4"))
+        self._new = self._new.merged(learnt)
+
+    def _tidy(self) -> None:
+        if len(self._new.keys) > NEW_WORDS:
+            full = len(self._old.keys) > CACHED_WORDS
+            self._old, self._new = self._new if full else self._old.merged(self._new), _nothing()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if not texts:
+            return []
+        self._tidy()
+        decoded = [text.decode("utf-8", "replace") for text in texts]
+        apart = {i: self.whole(text) for i, text in enumerate(decoded) if _INNER_SPACE.search(text)}
+        joined = b" ".join([b"" if i in apart else text for i, text in enumerate(texts)]) + b" "
+        buffer = np.frombuffer(joined, dtype=np.uint8)
+        ends = np.flatnonzero(buffer == 32)
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        sizes = np.array([1 if i in apart else len(text) + 1 for i, text in enumerate(texts)])
+        first = np.searchsorted(starts, np.cumsum(sizes) - sizes)
+        keys = arrays.hash_words(arrays.Words(buffer, starts, ends, starts, starts))
+        # A text's first word has no space before it, and other ids.
+        keys[first] = arrays.mix(keys[first] + np.uint64(1))
+        keys, sample, place = np.unique(keys, return_index=True, return_inverse=True)
+
+        missing = np.flatnonzero(~(self._old.find(keys)[0] | self._new.find(keys)[0]))
+        if len(missing):
+            at = sample[missing]
+            space = np.where(np.isin(at, first), "", " ")
+            words = [s + joined[a:b].decode("utf-8", "replace") for s, a, b in zip(space, starts[at], ends[at])]
+            self._learn(keys[missing], words)
+
+        old, at_old = self._old.find(keys)
+        _, at_new = self._new.find(keys)
+        ids = np.concatenate((self._old.ids, self._new.ids))
+        begin, count = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        begin[old], count[old] = self._old.starts[at_old[old]], self._old.sizes[at_old[old]]
+        begin[~old], count[~old] = self._new.starts[at_new[~old]] + len(self._old.ids), self._new.sizes[at_new[~old]]
+
+        n = count[place]
+        total = np.concatenate(([0], np.cumsum(n)))
+        flat = ids[np.repeat(begin[place] - total[:-1], n) + np.arange(total[-1])].tobytes()
+        cuts = (4 * np.append(total[first], total[-1])).tolist()
+        return [apart.get(i, flat[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 @functools.cache
