@@ -19,7 +19,7 @@ def bars_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every opening-snapshot session into the bars table, one batch
     per snapshot date; batches already applied are skipped, so reruns and
     restarts leave the table as it is."""
-    table = PartialBarTable(spark, location(spark, "tables", "bars_history", SPEC.digest(root)))
+    table = PartialBarTable(spark, location(spark, "tables", "bars_history", SPEC.state_key(root)))
     table.ensure_base(bar_rows(read_table(spark, root, "daily_bars")))
     snapshots = bar_rows(read_table(spark, root, "open_snapshots"))
     table.apply(snapshots, F.date_format("date", "yyyyMMdd"))
@@ -35,7 +35,7 @@ def incremental_technicals(spark: SparkSession, root: str, split: str = SECOND_B
     before ``split``, then the rest); the second run recomputes only from
     its first session on and the result equals a full rebuild."""
     rows = bar_rows(read_table(spark, root, "daily_bars"))
-    job = IncrementalTechnicals(spark, location(spark, "tables", "technicals", SPEC.digest(root, split)), SPEC)
+    job = IncrementalTechnicals(spark, location(spark, "tables", "technicals", SPEC.state_key(root, split)), SPEC)
     cut = F.to_date(F.lit(split))
     job.run_batch(0, "before-" + split.replace("-", ""), rows.where(F.col("date") < cut))
     job.run_batch(1, "from-" + split.replace("-", ""), rows.where(F.col("date") >= cut))

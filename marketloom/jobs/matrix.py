@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.plans import matrix as mx
-from marketloom.plans.cache import cached_snapshot
+from marketloom.plans.cache import cached_snapshot, snapshot_folder
 from marketloom.sources.bars import bar_rows, latest_snapshot_date, open_snapshot
 from marketloom.sources.tables import read_table
 from marketloom.spec import DEFAULT_SPEC, FeatureSpec
+from marketloom.storage import save_version
 
 SPEC = DEFAULT_SPEC
 
@@ -44,9 +45,16 @@ def full_matrix_snapshot(spark: SparkSession, root: str, run_date: str | None =
     return cached_snapshot(spark, "feature_matrix", run_date, digest, lambda: build_full_matrix(spark, root, spec))
 
 
+def fresh_full_matrix(spark: SparkSession, root: str, spec: FeatureSpec = SPEC) -> DataFrame:
+    """The full matrix of the inputs as they are now, saved as the run date's
+    newest snapshot so that its several readers compute it once."""
+    folder = snapshot_folder(spark, "feature_matrix", latest_run_date(spark, root), spec.digest(root, "full_matrix"))
+    return spark.read.parquet(save_version(build_full_matrix(spark, root, spec), folder))
+
+
 def inference_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Labelled universe ETFs, chosen features plus label, sliced to the range."""
-    return mx.inference_from_full(full_matrix_snapshot(spark, root), SPEC)
+    return mx.inference_from_full(fresh_full_matrix(spark, root), SPEC)
 
 
 def feature_snapshot_cache(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
@@ -55,8 +63,11 @@ def feature_snapshot_cache(spark: SparkSession, root: str, run_date: str | None
 
 
 def training_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Complete-case matrix on the pinned training snapshot."""
-    return mx.training_from_full(full_matrix_snapshot(spark, root, TRAINING_RUN_DATE), SPEC)
+    """Complete-case matrix on the pinned training snapshot, which stays as it
+    was first built."""
+    key = SPEC.state_key(root, "full_matrix")
+    pinned = cached_snapshot(spark, "training_matrix", TRAINING_RUN_DATE, key, lambda: build_full_matrix(spark, root))
+    return mx.training_from_full(pinned, SPEC)
 
 
 def predictor_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -68,16 +79,16 @@ def label_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_null_counts(spark: SparkSession, root: str) -> DataFrame:
-    return mx.label_null_counts(full_matrix_snapshot(spark, root), SPEC)
+    return mx.label_null_counts(fresh_full_matrix(spark, root), SPEC)
 
 
 def labelled_universe(spark: SparkSession, root: str) -> DataFrame:
-    return mx.labelled_tickers(full_matrix_snapshot(spark, root), SPEC)
+    return mx.labelled_tickers(fresh_full_matrix(spark, root), SPEC)
 
 
 def complete_dates(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, before the slice, on which every chosen ticker is complete."""
-    return mx.complete_date_counts(mx.choose(full_matrix_snapshot(spark, root), SPEC), SPEC)
+    return mx.complete_date_counts(mx.choose(fresh_full_matrix(spark, root), SPEC), SPEC)
 
 
 def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +132,10 @@ def label_regression_holdout(spark: SparkSession, root: str, holdout_from: str =
     prediction and label."""
     train = training_feature_matrix(spark, root)
     cut = F.to_date(F.lit(holdout_from))
-    scored = _score(_fit(train.where(F.col("date") < cut)), train.where(F.col("date") >= cut))
+    # Labels of the last sessions before the cut look past it.
+    ahead = train.where(F.col("date") < cut).select("date").distinct().orderBy(F.desc("date")).limit(max(SPEC.horizons))
+    before = train.where(F.col("date") < cut).join(F.broadcast(ahead), "date", "left_anti")
+    scored = _score(_fit(before), train.where(F.col("date") >= cut))
     error = F.col("prediction") - F.col("label")
     return scored.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("rows"),

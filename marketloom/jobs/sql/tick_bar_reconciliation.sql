@@ -10,5 +10,5 @@
 )
 SELECT tb.ticker, tb.date, tb.tick_count, tb.tick_open, m.open AS vendor_open, tb.tick_close, m.close AS vendor_close,
   tb.tick_close / nullif(m.close, 0) - 1 AS close_gap, tb.tick_open / nullif(m.open, 0) - 1 AS open_gap,
-  m.close IS NOT NULL AS has_vendor_bar
+  m.ticker IS NOT NULL AS has_vendor_bar
 FROM tb LEFT JOIN merged m ON m.ticker = tb.ticker AND m.date = tb.date

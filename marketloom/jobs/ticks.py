@@ -35,7 +35,7 @@ DELIVERY_PARTIAL_SCHEMA = "subscriber string, session_date date, ticks bigint"
 
 
 def _folder(spark: SparkSession, job: str, root: str, *params: str) -> str:
-    return location(spark, "streams", job, FeatureSpec().digest(root, *params))
+    return location(spark, "streams", job, FeatureSpec().state_key(root, *params))
 
 
 def stamp_ticks(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _running_columns(spec: FeatureSpec, price: str, change: str) -> dict[str, Co
         "_p_units": running(scaled_units(price)),
         "_p_count": running(F.col(price).isNotNull().cast("bigint")),
         "_c_units": running(units.cast("bigint")),
-        "_c_squares": running(units * units),
+        "_c_squares": running(F.try_multiply(units.cast("decimal(19,0)"), units.cast("decimal(19,0)")).cast("decimal(38,0)")),
         "_c_count": running(F.col(change).isNotNull().cast("bigint")),
     }
 
@@ -71,9 +71,11 @@ def volatility_from_frames(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
     ``vol_window`` rounded daily changes, divided by 100; NULL unless all
     present. Not annualised."""
     n = spec.vol_window
-    s1 = F.col("_c_units_v").cast("double")
-    s2 = F.col("_c_squares_v")
-    variance = (F.lit(float(n)) * s2 - s1 * s1) / F.lit(float(n * (n - 1)))
+    # In whole numbers, so an extreme change leaves no trace once it has left
+    # the window.
+    s1 = F.col("_c_units_v").cast("decimal(19,0)")
+    spread = F.try_subtract(F.try_multiply(F.col("_c_squares_v"), F.lit(n)), F.try_multiply(s1, s1))
+    variance = spread.cast("double") / F.lit(float(n * (n - 1)))
     deviation = F.sqrt(F.greatest(variance, F.lit(0.0))) / F.lit(10.0**CHANGE_UNIT_DIGITS)
     return F.when(F.col("_c_count_v") == n, deviation / F.lit(100.0))
 

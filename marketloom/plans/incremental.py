@@ -13,7 +13,7 @@ forward fill is seeded from each ticker's last stored row before ``d0``,
 stale sessions are judged on the new dates, and the rolling frames read the
 last ``vol_window - 1`` kept sessions before ``d0`` from the stored rows.
 The table is the union of segments, each covering its start date up to the
-next segment's. A batch that brings a new ticker, or arrives with no stored
+earliest start of all later ones. A batch that brings a new ticker, or arrives with no stored
 segment, is built in full, because a new ticker's NULL changes alter which
 past sessions count as stale.
 
@@ -97,7 +97,9 @@ class IncrementalTechnicals:
         for i, (_, start, path) in enumerate(segs):
             rows = self.spark.read.parquet(path).where(F.col("date") >= F.to_date(F.lit(start)))
             if i + 1 < len(segs):
-                rows = rows.where(F.col("date") < F.to_date(F.lit(segs[i + 1][1])))
+                # A later segment may start before its predecessor.
+                end = min(later for _, later, _ in segs[i + 1 :])
+                rows = rows.where(F.col("date") < F.to_date(F.lit(end)))
             parts.append(rows)
         out = parts[0]
         for p in parts[1:]:

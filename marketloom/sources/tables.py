@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.storage import is_folder
+
 DAILY_BARS = (
     "date string, ticker string, open double, high double, low double, close double, volume bigint"
 )
@@ -61,13 +63,14 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one input table with its declared schema.
 
-    The data folder is watched and only files named like the table are
-    taken, so new files for the same table are picked up as they land.
+    The table is one file or a folder of part files; files that land in the
+    folder later are picked up by the next run.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root.rstrip("/"))
+    path = table_path(root, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream watches folders: take just this file of the one above.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

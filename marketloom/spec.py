@@ -15,6 +15,10 @@ from dataclasses import dataclass
 from pathlib import Path
 
 
+# Layout of kept state; a new number starts it afresh.
+STATE_FORMAT = 1
+
+
 @functools.cache
 def code_digest() -> str:
     """Hash of this package's source, so saved results are never reused by
@@ -79,6 +83,13 @@ class FeatureSpec:
         blob = json.dumps([payload, list(context), code_digest()], sort_keys=True, default=list)
         return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
+    def state_key(self, *context: str) -> str:
+        """Stable hash of every parameter and any context, for state that must
+        outlive changes of the code: checkpoints, maintained tables, pinned
+        snapshots. Raise ``STATE_FORMAT`` when their layout changes."""
+        blob = json.dumps([dataclasses.asdict(self), list(context), STATE_FORMAT], sort_keys=True, default=list)
+        return hashlib.sha256(blob.encode()).hexdigest()[:16]
+
     def replace(self, **changes) -> "FeatureSpec":
         return dataclasses.replace(self, **changes)
 

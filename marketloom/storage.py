@@ -27,8 +27,13 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/") + "/marketloom"
+    chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
     app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS and chosen.isDefined():
+        _LOCAL_ROOTS[app] = str(chosen.get()).rstrip("/")
     if app not in _LOCAL_ROOTS:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         local = tempfile.mkdtemp(prefix="marketloom-")
         spark.sparkContext.setCheckpointDir(local + "/rdd")
         _LOCAL_ROOTS[app] = local
@@ -50,6 +55,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder was fully committed."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")

@@ -260,7 +260,7 @@ def reconcile_with_vendor_bars(tick_bars: DataFrame, vendor_bars: DataFrame) ->
     ``has_vendor_bar`` is false where the vendor has no bar for the session.
     Both sides are one row per key already, so the join moves no hot key."""
     vendor = vendor_bars.select(
-        "ticker", "date", F.col("open").alias("vendor_open"), F.col("close").alias("vendor_close")
+        "ticker", "date", F.col("open").alias("vendor_open"), F.col("close").alias("vendor_close"), F.lit(True).alias("known")
     )
     joined = tick_bars.join(vendor, ["ticker", "date"], "left")
     return joined.select(
@@ -273,5 +273,5 @@ def reconcile_with_vendor_bars(tick_bars: DataFrame, vendor_bars: DataFrame) ->
         "vendor_close",
         (F.try_divide(F.col("close"), F.col("vendor_close")) - F.lit(1.0)).alias("close_gap"),
         (F.try_divide(F.col("open"), F.col("vendor_open")) - F.lit(1.0)).alias("open_gap"),
-        F.col("vendor_close").isNotNull().alias("has_vendor_bar"),
+        F.coalesce("known", F.lit(False)).alias("has_vendor_bar"),
     )

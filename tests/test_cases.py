@@ -198,3 +198,20 @@ def test_index_opening_level_ties_and_absence(spark):
     assert spark_rows(index_opening_level(snaps, as_of="2024-01-03")) == [(D(2024, 1, 3), 13.5)]
     # The latest session has no index capture: empty, not an error.
     assert spark_rows(index_opening_level(snaps)) == []
+
+
+def test_volatility_forgets_an_extreme_price(spark):
+    """One price a million times too small, then more sessions than the window."""
+    import datetime as dt
+    import statistics
+
+    from marketloom.operators.rolling import rolling_volatility
+    from marketloom.spec import DEFAULT_SPEC
+
+    spec = DEFAULT_SPEC.replace(vol_window=5)
+    changes = [0.5, -99.9999, 99999900.0, 1.25, -0.75, 0.5, 2.0, -1.5, 0.25]
+    rows = [("AAA", dt.date(2024, 1, 1) + dt.timedelta(days=i), 10.0, c) for i, c in enumerate(changes)]
+    kept = spark.createDataFrame(rows, "ticker string, date date, close double, CHG_PCT_1D double")
+    got = {r.date: r.STDEV_1D for r in rolling_volatility(kept, spec).collect()}
+    want = statistics.stdev(changes[-5:]) / 100
+    assert abs(got[rows[-1][1]] - want) < 1e-12

@@ -65,7 +65,7 @@ def test_incremental_equals_full_build(spark, sf001):
     full = spark_rows(bars.bar_technicals(spark, sf001).select(*cols))
     assert_same_rows(spark_rows(incremental_technicals(spark, sf001)), full)
     assert_same_rows(spark_rows(incremental_technicals(spark, sf001)), full)
-    job = IncrementalTechnicals(spark, location(spark, "tables", "technicals", SPEC.digest(sf001, "2024-07-01")))
+    job = IncrementalTechnicals(spark, location(spark, "tables", "technicals", SPEC.state_key(sf001, "2024-07-01")))
     starts = [start for _, start, _ in job.segments()]
     assert starts[-1] >= "2024-07-01", "the second batch must extend, not rebuild"
 
@@ -94,3 +94,30 @@ def test_upsert_resumes_after_a_stop_mid_batch(spark):
     assert table.applied_batches() == {"20240103"}
     got = {r.date.isoformat(): (r.open, r.close) for r in table.bars().collect()}
     assert got == {"2024-01-02": (10.0, 10.0), "2024-01-03": (12.0, 11.0)}
+
+
+def test_batches_may_start_before_earlier_ones(spark):
+    """A first load, an extension, a new ticker and a correction to an old
+    session: after each, the table equals a full build."""
+    import datetime as dt
+
+    from marketloom.plans.maintained import bar_partials, merge_partials
+    from marketloom.plans.technicals import technicals
+
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(12)]
+    row = lambda ticker, i, close: (ticker, days[i], close, close, close, close)
+    batches = [
+        [row(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in range(6)],
+        [row(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in range(6, 10)],
+        [row("CCC", i, 5.0 + i) for i in range(3, 11)],
+        [row("AAA", 7, 40.0)],
+    ]
+    schema = "ticker string, date date, open double, high double, low double, close double"
+    spec = SPEC.replace(vol_window=3, ma_windows=(2,))
+    job = IncrementalTechnicals(spark, location(spark, "tests", os.path.basename(tempfile.mkdtemp())), spec)
+    for i, rows in enumerate(batches):
+        job.run_batch(i, f"b{i}", spark.createDataFrame(rows, schema))
+        everything = spark.createDataFrame([r for b in batches[: i + 1] for r in b], schema)
+        cols = ["ticker", "date", "PX_LAST", "CHG_PCT_1D", "MOV_AVG_2D", "STDEV_1D"]
+        full = technicals(merge_partials(bar_partials(everything)), spec).select(*cols)
+        assert_same_rows(spark_rows(job.table().select(*cols)), spark_rows(full))

@@ -31,6 +31,7 @@ LATER = [
 
 
 def write_ticks(root, name, rows):
+    os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
     cols = list(zip(*rows))
     table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, TICK_SCHEMA)], schema=TICK_SCHEMA)
     pq.write_table(table, os.path.join(root, name))
@@ -46,19 +47,38 @@ def batch_ticks(spark, rows):
 
 def test_capture_keeps_every_row_once_across_runs(spark):
     root = fresh_root()
-    write_ticks(root, "trade_ticks.parquet", FIRST)
+    write_ticks(root, "trade_ticks.parquet/part-0.parquet", FIRST)
     assert_same_rows(spark_rows(jobs.trade_tick_capture(spark, root)), FIRST)
     assert_same_rows(spark_rows(jobs.trade_tick_capture(spark, root)), FIRST)
-    write_ticks(root, "trade_ticks_later.parquet", LATER)
+    write_ticks(root, "trade_ticks.parquet/part-1.parquet", LATER)
     assert_same_rows(spark_rows(jobs.trade_tick_capture(spark, root)), FIRST + LATER)
     assert_same_rows(spark_rows(jobs.trade_tick_capture(spark, root)), FIRST + LATER)
 
 
-def test_dedup_keeps_one_copy_however_late(spark):
+def test_a_table_is_a_file_or_a_folder(spark):
+    file, folder = fresh_root(), fresh_root()
+    write_ticks(file, "trade_ticks.parquet", FIRST)
+    write_ticks(file, "trade_ticks_backup.parquet", LATER)
+    write_ticks(folder, "trade_ticks.parquet/part-0.parquet", FIRST)
+    for job in (jobs.trade_tick_capture, jobs.symbol_subscription, jobs.tick_dedup_stream, jobs.tick_minute_bars, jobs.latest_tick_per_symbol):
+        rows = spark_rows(job(spark, file))
+        assert rows
+        assert_same_rows(spark_rows(job(spark, folder)), rows)
+
+
+def test_state_outlives_a_change_of_code(spark, monkeypatch):
     root = fresh_root()
     write_ticks(root, "trade_ticks.parquet", FIRST)
+    before = jobs._folder(spark, "trade_tick_capture", root)
+    monkeypatch.setattr("marketloom.spec.code_digest", lambda: "another")
+    assert jobs._folder(spark, "trade_tick_capture", root) == before
+
+
+def test_dedup_keeps_one_copy_however_late(spark):
+    root = fresh_root()
+    write_ticks(root, "trade_ticks.parquet/part-0.parquet", FIRST)
     jobs.tick_dedup_stream(spark, root)
-    write_ticks(root, "trade_ticks_later.parquet", LATER)
+    write_ticks(root, "trade_ticks.parquet/part-1.parquet", LATER)
     got = spark_rows(jobs.tick_dedup_stream(spark, root))
     distinct = []
     for r in FIRST + LATER:
@@ -70,10 +90,10 @@ def test_dedup_keeps_one_copy_however_late(spark):
 
 def test_minute_bars_and_last_price_match_batch_after_late_rows(spark):
     root = fresh_root()
-    write_ticks(root, "trade_ticks.parquet", FIRST)
+    write_ticks(root, "trade_ticks.parquet/part-0.parquet", FIRST)
     jobs.tick_minute_bars(spark, root)
     jobs.latest_tick_per_symbol(spark, root)
-    write_ticks(root, "trade_ticks_later.parquet", LATER)
+    write_ticks(root, "trade_ticks.parquet/part-1.parquet", LATER)
     everything = batch_ticks(spark, FIRST + LATER)
     expected_bars = spark_rows(tk.minute_bars(tk.minute_partials(everything)))
     assert_same_rows(spark_rows(jobs.tick_minute_bars(spark, root)), expected_bars)
