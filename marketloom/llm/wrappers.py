@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from marketloom.llm import arrays, html_tree
+from marketloom.storage import checkpointed
 
 # A text is template if this share of the pages repeats it, out of enough.
 TEMPLATE_PERCENT, TEMPLATE_PAGES = 80, 10
@@ -165,7 +166,10 @@ def main_text(pages: DataFrame, folder: str) -> DataFrame:
     counts = votes.agg(F.count("*").alias("pages"), F.sum(F.col("vote.same").cast("long")).alias("same"))
     constant = counts.where((F.col("pages") >= TEMPLATE_PAGES) & (100 * F.col("same") >= TEMPLATE_PERCENT * F.col("pages")))
     # Node numbers of one model page per host.
-    template = constant.groupBy("host").agg(F.collect_list("node").alias("template"))
+    template = checkpointed(constant.groupBy("host").agg(F.collect_list("node").alias("template")))
+    size = template.agg(F.sum(F.size("template") * 4 + F.octet_length("host") + 32)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        template = F.broadcast(template)
     known = F.coalesce("template", F.array().cast("array<int>"))
     kept = F.filter(F.arrays_zip("blocks", "repeats"), lambda b: ~F.array_contains(known, b["repeats"]))
     text = F.array_join(F.transform(kept, lambda b: b["blocks"]), "\n")
