@@ -3,12 +3,16 @@ stale sessions, technicals and their reshapes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text
 from marketloom.operators import panel, quality, reshape, rolling
 from marketloom.plans import technicals
+from marketloom.plans.cache import snapshot_folder
 from marketloom.sources import bars as sources
 from marketloom.sources.tables import read_table
 from marketloom.spec import DEFAULT_SPEC
@@ -48,6 +52,28 @@ def load_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(bars_path)
 
 
+def requested_bars_history(
+    spark: SparkSession,
+    root: str,
+    tickers: Sequence[str] | None = None,
+    start: str = SPEC.start,
+    end: str = SPEC.end,
+    run_date: str | None = None,
+) -> DataFrame:
+    """Daily bars of the requested tickers (default: the universe and the
+    indexes) and date range, saved as the raw history of ``run_date``
+    (``yyyyMMdd``, default today) and read back from there."""
+    if tickers is None:
+        inst = read_table(spark, root, "instruments")
+        wanted = inst.where(F.col("in_universe") | (F.col("kind") == "index")).select("ticker")
+    else:
+        wanted = tickers
+    run_date = run_date or f"{date.today():%Y%m%d}"
+    key = SPEC.digest(root, "raw_history", start, end, *(tickers or ()))
+    rows = sources.bars_history(_bars(spark, root), wanted, start, end)
+    return spark.read.parquet(save_version(rows, snapshot_folder(spark, "raw_history", run_date, key)))
+
+
 def merge_duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
     return _merged(spark, root)
 

@@ -3,9 +3,16 @@ snapshot, and the model fitted on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import nan_to_null, parse_date_text
+from marketloom.operators.positions import tradable_stock_positions
+from marketloom.operators.signals import predictor_signal
 from marketloom.plans import matrix as mx
 from marketloom.plans.cache import cached_snapshot, snapshot_folder
 from marketloom.sources.bars import bar_rows, latest_snapshot_date, open_snapshot
@@ -18,6 +25,9 @@ SPEC = DEFAULT_SPEC
 # Training reuses one pinned snapshot instead of rebuilding per run date.
 TRAINING_RUN_DATE = "20181031"
 
+# Sessions that the label looks ahead.
+LABEL_HORIZON = 5
+
 
 def stacked_bar_rows(spark: SparkSession, root: str) -> DataFrame:
     """Bar history plus the opening rows of the latest snapshot session, in
@@ -70,6 +80,26 @@ def training_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return mx.training_from_full(pinned, SPEC)
 
 
+def feature_matrix_as_of(spark: SparkSession, root: str, as_of: str = "2024-06-30") -> DataFrame:
+    """The inference matrix as a past run would have built it.
+
+    The run date is the latest snapshot session up to ``as_of``. Its opening
+    rows and the bars of earlier sessions are the only prices used, so labels
+    that need a later close are NULL. The full matrix is saved as the snapshot
+    of that run date. Empty when no session is that old.
+    """
+    snaps = read_table(spark, root, "open_snapshots")
+    sessions = snaps.select(parse_date_text("date").alias("date")).where(F.col("date") <= F.to_date(F.lit(as_of)))
+    day = sessions.select(F.max("date")).first()[0]
+    run_date = day or date.min
+    history = bar_rows(read_table(spark, root, "daily_bars")).where(F.col("date") < F.lit(run_date))
+    rows = history.unionByName(open_snapshot(snaps, run_date.isoformat()))
+    full = mx.full_matrix(rows, read_table(spark, root, "instruments"), SPEC)
+    folder = snapshot_folder(spark, "feature_matrix_as_of", f"{run_date:%Y%m%d}", SPEC.digest(root))
+    saved = spark.read.parquet(save_version(full, folder))
+    return mx.inference_from_full(saved, SPEC.replace(end=run_date.isoformat()))
+
+
 def predictor_matrix(spark: SparkSession, root: str) -> DataFrame:
     return mx.split_xy(inference_feature_matrix(spark, root), SPEC)[0]
 
@@ -96,6 +126,11 @@ def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return mx.feature_drift(inference_feature_matrix(spark, root), SPEC)
 
 
+def predictor_signal_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of every predictor with the label, per ETF and year."""
+    return predictor_signal(inference_feature_matrix(spark, root), SPEC)
+
+
 def _fit(train: DataFrame):
     """Least-squares fit of the label on the features (normal equations
     aggregated on the executors; only coefficients reach the driver)."""
@@ -121,6 +156,48 @@ def label_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     return _score(_fit(training_feature_matrix(spark, root)), inference_feature_matrix(spark, root))
 
 
+# Below this many training rows the signal sheet gives no prediction.
+MIN_FITTED_ROWS = 10
+
+
+def morning_signal_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Per tradable ETF on the latest session: the predicted label (``signal``),
+    the return it stands for, the opening price and the shares held.
+
+    Training and scoring rows come from one matrix of the inputs as they are
+    now. The label is a return over ``sqrt(h)`` times the volatility of the
+    ticker's previous session, so the expected return multiplies them back.
+    """
+    full = fresh_full_matrix(spark, root)
+    instruments = read_table(spark, root, "instruments")
+    train = mx.training_from_full(full, SPEC)
+    rows = mx.inference_from_full(full, SPEC)
+    last = rows.where(F.col("date") == rows.select(F.max("date")).scalar())
+    if train.count() >= MIN_FITTED_ROWS:
+        complete = reduce(and_, [F.col(c).isNotNull() for c in SPEC.features])
+        signals = _score(_fit(train), last.where(complete)).select("ticker", F.col("prediction").alias("signal"))
+    else:
+        signals = last.select("ticker", F.lit(None).cast("double").alias("signal")).limit(0)
+    before = F.lag("STDEV_1D").over(Window.partitionBy("ticker").orderBy("date"))
+    prices = full.select("ticker", "date", before.alias("volatility"), F.col("OPEN").alias("open"))
+    held = (
+        tradable_stock_positions(read_table(spark, root, "account_positions"), instruments)
+        .groupBy("ticker")
+        .agg(F.sum(nan_to_null("shares")).alias("shares_held"))
+    )
+    tradable = instruments.where("tradable").select("ticker")
+    sheet = last.select("ticker", "date").join(tradable, "ticker", "left_semi")
+    sheet = sheet.join(prices, ["ticker", "date"], "left").join(signals, "ticker", "left").join(held, "ticker", "left")
+    return sheet.select(
+        "ticker",
+        "date",
+        "signal",
+        (F.col("signal") * F.sqrt(F.lit(float(LABEL_HORIZON))) * F.col("volatility")).alias("expected_return"),
+        "open",
+        F.coalesce("shares_held", F.lit(0.0)).alias("shares_held"),
+    )
+
+
 # Training rows from this date on are held out of the fit and scored.
 HOLDOUT_FROM = "2023-01-01"
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import nan_to_null
 from marketloom.operators import positions as pos
 from marketloom.operators.index import index_opening_level as opening_level_of
+from marketloom.plans.technicals import bar_technicals
 from marketloom.sources.bars import open_snapshot, snapshot_rows
 from marketloom.sources.tables import read_table
 from marketloom.spec import DEFAULT_SPEC
+from marketloom.storage import checkpointed
 
 SPEC = DEFAULT_SPEC
 
@@ -56,3 +58,14 @@ def position_exposure_at_open(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "instruments"),
         read_table(spark, root, "open_snapshots"),
     )
+
+
+# Sessions that the risk report looks back: a trading year.
+RISK_SESSIONS = 250
+
+
+def account_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation and worst day of every account's open positions over the last
+    trading year."""
+    changes = bar_technicals(read_table(spark, root, "daily_bars"), SPEC).select("ticker", "date", "CHG_PCT_1D")
+    return pos.account_risk(position_exposure_at_open(spark, root), checkpointed(changes), RISK_SESSIONS)

@@ -40,3 +40,44 @@ def position_exposure_at_open(positions: DataFrame, instruments: DataFrame, snap
     return priced.select(
         "account", "ticker", "shares", "open", (F.col("shares") * F.col("open")).alias("exposure")
     )
+
+
+def account_risk(exposures: DataFrame, changes: DataFrame, sessions: int) -> DataFrame:
+    """Per account: what its positions, valued as in ``exposures``, would have
+    gained or lost on each of the last ``sessions`` dates of ``changes``
+    (``ticker, date, CHG_PCT_1D``), as sample deviation and worst day.
+
+    A position without exposure is counted as unpriced and adds nothing, nor
+    does a missing change. Exposures are summed by account and ticker before
+    they meet the changes. Every account gets a 0 on every date, so that dates
+    without any change of its tickers count.
+    """
+    priced = F.when(~F.isnan("exposure"), F.col("exposure"))
+    holdings = exposures.groupBy("account", "ticker").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(priced.isNull()).alias("unpriced"),
+        F.sum(priced).alias("exposure"),
+    )
+    accounts = holdings.groupBy("account").agg(
+        F.sum("positions").alias("positions"),
+        F.sum("unpriced").alias("unpriced"),
+        F.coalesce(F.sum("exposure"), F.lit(0.0)).alias("exposure"),
+    )
+    days = changes.select("date").distinct().orderBy(F.desc("date")).limit(sessions)
+    moves = changes.join(F.broadcast(days), "date", "left_semi").where(F.col("CHG_PCT_1D").isNotNull())
+    gains = holdings.where(F.col("exposure").isNotNull()).join(moves, "ticker")
+    gains = gains.select("account", "date", (F.col("exposure") * F.col("CHG_PCT_1D") / 100).alias("change"))
+    every_day = days.select(F.collect_list("date")).scalar()
+    zeros = accounts.select("account", F.explode(every_day).alias("date"), F.lit(0.0).alias("change"))
+    daily = gains.unionByName(zeros).groupBy("account", "date").agg(F.sum("change").alias("change"))
+    worst = F.min(F.struct("change", "date"))
+    risk = daily.groupBy("account").agg(F.stddev_samp("change").alias("deviation"), worst.alias("worst"))
+    return accounts.join(risk, "account", "left").select(
+        "account",
+        "positions",
+        "unpriced",
+        "exposure",
+        "deviation",
+        F.col("worst.change").alias("worst_change"),
+        F.col("worst.date").alias("worst_date"),
+    )

@@ -7,9 +7,10 @@ NULL); only NaN becomes NULL so that later means skip it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text, nan_to_null, parse_date_text
@@ -40,30 +41,31 @@ def bar_rows(raw: DataFrame) -> DataFrame:
 
 
 def bars_history(
-    spark: SparkSession,
-    path: str,
-    tickers: Sequence[str] | None = None,
+    daily_bars: DataFrame,
+    tickers: Sequence[str] | DataFrame | None = None,
     start: str | None = None,
     end: str | None = None,
 ) -> DataFrame:
-    """Raw daily bars of ``tickers`` with dates in ``[start, end]`` (text
-    ``yyyyMMdd``, both inclusive), read with the declared schema.
-
-    Eight-digit date text sorts like the date, so the range is a plain text
-    comparison that Parquet evaluates in the scan, and the ticker list is an
-    ``IN`` filter pushed there too. Callers computing windows must start the
-    range early enough to warm them up.
+    """Daily bars of ``tickers`` with a valid date in ``[start, end]``, both
+    inclusive: date parsed, NaN prices as NULL, repeated bars kept.
+
+    ``tickers`` is a list or a one-column table and matches exactly; repeats in
+    it change nothing. Of ``start`` and ``end`` only the digits count
+    (``yyyyMMdd``). Eight-digit date text sorts like the date, so the range is
+    also a plain text comparison that Parquet evaluates in the scan. Callers
+    computing windows must start the range early enough to warm them up.
     """
-    from marketloom.sources.tables import DAILY_BARS
-
-    bars = spark.read.schema(DAILY_BARS).parquet(path)
-    if tickers is not None:
-        bars = bars.where(F.col("ticker").isin(list(tickers)))
+    bars = daily_bars.where(is_date_text("date"))
     if start is not None:
-        bars = bars.where(F.col("date") >= F.lit(start))
+        bars = bars.where(F.col("date") >= F.lit(re.sub("[^0-9]", "", start)))
     if end is not None:
-        bars = bars.where(F.col("date") <= F.lit(end))
-    return bars
+        bars = bars.where(F.col("date") <= F.lit(re.sub("[^0-9]", "", end)))
+    if isinstance(tickers, DataFrame):
+        bars = bars.join(tickers.select("ticker"), "ticker", "left_semi")
+    elif tickers is not None:
+        bars = bars.where(F.col("ticker").isin(list(tickers)))
+    prices = [nan_to_null(c).alias(c) for c in PRICES]
+    return bars.select(parse_date_text("date").alias("date"), "ticker", *prices, "volume")
 
 
 def rejection_reason(raw: DataFrame):
