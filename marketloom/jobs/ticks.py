@@ -97,7 +97,7 @@ def subscriber_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ticks delivered per subscriber and session, kept as per-batch counts."""
     folder = _folder(spark, "subscriber_delivery_counts", root)
     routed = tk.fan_out(stream_table(spark, root, "tick_messages"), read_table(spark, root, "subscriptions"))
-    sinks.append_partials(routed, folder, tk.delivery_partials)
+    sinks.append_partials(routed, folder, tk.delivery_partials, tk.delivery_counts, DELIVERY_PARTIAL_SCHEMA)
     return tk.delivery_counts(sinks.read_partials(spark, folder, DELIVERY_PARTIAL_SCHEMA))
 
 
@@ -117,13 +117,15 @@ def tick_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
 def latest_tick_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Last traded price of every symbol by event time."""
     folder = _folder(spark, "latest_tick_per_symbol", root)
-    sinks.append_partials(stream_table(spark, root, "trade_ticks"), folder, tk.last_price_partials)
+    ticks = stream_table(spark, root, "trade_ticks")
+    sinks.append_partials(ticks, folder, tk.last_price_partials, tk.combine_last_prices, LAST_PARTIAL_SCHEMA)
     return tk.latest_ticks(sinks.read_partials(spark, folder, LAST_PARTIAL_SCHEMA))
 
 
 def tick_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute OHLC bars per symbol by event time, late ticks included."""
     folder = _folder(spark, "tick_minute_bars", root)
-    sinks.append_partials(stream_table(spark, root, "trade_ticks"), folder, tk.minute_partials)
+    ticks = stream_table(spark, root, "trade_ticks")
+    sinks.append_partials(ticks, folder, tk.minute_partials, tk.combine_minute_partials, MINUTE_PARTIAL_SCHEMA)
     partials = sinks.read_partials(spark, folder, MINUTE_PARTIAL_SCHEMA)
     return tk.minute_bars(partials.withColumn("minute_ms", F.col("minute_ms").cast("int")))

@@ -29,13 +29,20 @@ def bar_partials(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy("ticker", "date", *keys).agg(*aggs)
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Bars from partials: each price the mean over every contribution."""
+BAR_PARTIALS = "ticker string, date date, " + ", ".join(f"{c}_sum double, {c}_n bigint" for c in PRICES)
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """One partial per ``(ticker, date)`` out of several."""
     aggs = []
     for c in PRICES:
         aggs += [F.sum(f"{c}_sum").alias(f"{c}_sum"), F.sum(f"{c}_n").alias(f"{c}_n")]
-    merged = partials.groupBy("ticker", "date").agg(*aggs)
-    bars = merged.select(
+    return partials.groupBy("ticker", "date").agg(*aggs)
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Bars from partials: each price the mean over every contribution."""
+    bars = combine_partials(partials).select(
         "ticker", "date", *[F.try_divide(F.col(f"{c}_sum"), F.col(f"{c}_n")).alias(c) for c in PRICES]
     )
     return bars.where(any_price())

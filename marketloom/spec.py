@@ -16,7 +16,7 @@ from pathlib import Path
 
 
 # Layout of kept state; a new number starts it afresh.
-STATE_FORMAT = 1
+STATE_FORMAT = 2
 
 
 @functools.cache

@@ -9,7 +9,9 @@ Two sink shapes are used:
 * ``append_partials``: each micro-batch writes a partial aggregate of its own
   rows into ``parts/batch=<id>/attempt=<stamp>``. Readers take one complete
   attempt of each batch that the checkpoint has committed, so a batch retried
-  after a failure is counted once and an unfinished one not at all.
+  after a failure is counted once and an unfinished one not at all. From time
+  to time the partials are folded into one base table, which replaces them
+  once it is complete.
 
 Streams run with ``availableNow``: they take everything present, in bounded
 micro-batches, and stop; scheduling the next run is the caller's choice.
@@ -19,15 +21,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.storage import complete_version, is_complete, list_dirs, new_version
+from marketloom.storage import complete_version, is_complete, list_dirs, new_version, save_version
 
 SINK = "table"
 CHECKPOINT = "checkpoint"
 PARTS = "parts"
+BASE = "base"
+
+# Micro-batches whose partials are read one by one before they are folded.
+COMPACT_AFTER = 32
 
 
 def append_to_table(stream: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
@@ -55,15 +62,11 @@ def read_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def append_partials(stream: DataFrame, folder: str, partial: Callable[[DataFrame], DataFrame]) -> None:
-    """Drain ``stream``, writing ``partial(batch)`` of each micro-batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = new_version(f"{folder}/{PARTS}/batch={batch_id:012d}")
-        partial(batch).write.mode("errorifexists").parquet(target)
-
+def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Call ``apply(batch, id)`` for everything that arrived since the last
+    run; after a stop the unfinished batch comes again under its old id."""
     (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{folder}/{CHECKPOINT}")
         .trigger(availableNow=True)
         .start()
@@ -71,6 +74,43 @@ def append_partials(stream: DataFrame, folder: str, partial: Callable[[DataFrame
     )
 
 
+def append_partials(
+    stream: DataFrame,
+    folder: str,
+    partial: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    schema: str | None = None,
+    compact_after: int = COMPACT_AFTER,
+) -> None:
+    """Drain ``stream``, writing ``partial(batch)`` of each micro-batch.
+
+    With ``combine``, which merges partials of the same key into one of the
+    same ``schema``, batches are folded into one base table whenever
+    ``compact_after`` of them have gathered since the last time.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = new_version(f"{folder}/{PARTS}/batch={batch_id:012d}")
+        partial(batch).write.mode("errorifexists").parquet(target)
+
+    drain(stream, folder, write_batch)
+    if combine is not None:
+        spark = stream.sparkSession
+        last = committed_batches(spark, folder)
+        if last - newest_base(spark, folder)[0] >= compact_after:
+            save_version(combine(read_partials(spark, folder, schema)), f"{folder}/{BASE}/upto={last:012d}")
+
+
+def newest_base(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The last micro-batch folded into the newest complete base, and the
+    base's path; ``(-1, None)`` without one."""
+    for name in reversed(list_dirs(spark, f"{folder}/{BASE}")):
+        path = complete_version(spark, f"{folder}/{BASE}/{name}")
+        if path is not None:
+            return int(name.split("=", 1)[1]), path
+    return -1, None
+
+
 def committed_batches(spark: SparkSession, folder: str) -> int:
     """Highest micro-batch id the checkpoint recorded as committed, or -1."""
     from marketloom.storage import _fs
@@ -83,11 +123,12 @@ def committed_batches(spark: SparkSession, folder: str) -> int:
 
 
 def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """One complete attempt of every committed batch's partial."""
+    """The newest base and one complete attempt of every batch committed since."""
     last = committed_batches(spark, folder)
-    paths = []
+    folded, base = newest_base(spark, folder)
+    paths = [base] if base else []
     for name in list_dirs(spark, f"{folder}/{PARTS}"):
-        if not name.startswith("batch=") or int(name.split("=", 1)[1]) > last:
+        if not name.startswith("batch=") or not folded < int(name.split("=", 1)[1]) <= last:
             continue
         version = complete_version(spark, f"{folder}/{PARTS}/{name}")
         if version is not None and is_complete(spark, version):
@@ -100,22 +141,21 @@ def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 ROWS = "rows"
 
 
-def committed_rows(spark: SparkSession, folder: str, schema: str, where=None) -> DataFrame:
-    """Rows of every committed version under ``folder/rows``; ``where``
-    filters on partition columns are pruned per version."""
-    paths = []
-    for name in list_dirs(spark, f"{folder}/{ROWS}"):
-        path = f"{folder}/{ROWS}/{name}"
-        if name.startswith("v-") and is_complete(spark, path):
-            paths.append(path)
+def committed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of every committed version under ``folder/rows``, as one scan
+    however many versions there are."""
+    root = f"{folder}/{ROWS}"
+    paths = [f"{root}/{n}" for n in list_dirs(spark, root) if n.startswith("version=") and is_complete(spark, f"{root}/{n}")]
     if not paths:
         return spark.createDataFrame([], schema)
-    # Each version is its own table root (an empty batch has no partition
-    # folders at all), so versions are read one by one and stacked.
-    parts = [spark.read.schema(schema).parquet(p) for p in paths]
-    if where is not None:
-        parts = [p.where(where) for p in parts]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("version")
+
+
+def in_touched(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row's partition columns hold values that occur in ``rows``:
+    one list a column, which prunes partitions in the scan."""
+    seen = rows.agg(*[F.collect_set(c).alias(c) for c in columns]).first()
+    return reduce(and_, [F.col(c).isin(seen[c]) | F.col(c).isNull() for c in columns])
 
 
 def append_new_rows(
@@ -136,24 +176,11 @@ def append_new_rows(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(list(keys))
-        touched = fresh.select(*partition_by).distinct().collect()
-        if not touched:
-            return
-        prune = reduce(
-            lambda a, b: a | b,
-            [reduce(lambda x, y: x & y, [F.col(c) == F.lit(r[c]) for c in partition_by]) for r in touched],
-        )
-        existing = committed_rows(spark, folder, schema, prune).select(
-            *[F.col(k).alias(f"_seen_{k}") for k in keys]
-        )
+        existing = committed_rows(spark, folder, schema).where(in_touched(fresh, partition_by))
+        existing = existing.select(*[F.col(k).alias(f"_seen_{k}") for k in keys])
         seen = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
         new = fresh.join(existing, seen, "left_anti")
-        new.write.mode("errorifexists").partitionBy(*partition_by).parquet(new_version(f"{folder}/{ROWS}"))
+        target = new_version(f"{folder}/{ROWS}").replace("/v-", "/version=v-")
+        new.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
 
-    (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{folder}/{CHECKPOINT}")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    drain(stream, folder, write_batch)

@@ -157,16 +157,20 @@ def bar_partials(ticks: DataFrame, keys: list[Column]) -> DataFrame:
     )
 
 
-def merge_bar_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial bars of the same key into final OHLC bars."""
-    merged = partials.groupBy(*keys).agg(
+def combine_bar_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """One partial bar per key out of several."""
+    return partials.groupBy(*keys).agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("tick_count").alias("tick_count"),
     )
-    return merged.select(
+
+
+def merge_bar_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial bars of the same key into final OHLC bars."""
+    return combine_bar_partials(partials, keys).select(
         *keys,
         F.col("first.p").alias("open"),
         "high",
@@ -183,8 +187,15 @@ def minute_partials(ticks: DataFrame) -> DataFrame:
     return bar_partials(priced(ticks), [F.col("sym"), F.col("session_date"), minute])
 
 
+MINUTE_KEYS = ["sym", "session_date", "minute_ms"]
+
+
+def combine_minute_partials(partials: DataFrame) -> DataFrame:
+    return combine_bar_partials(partials, MINUTE_KEYS)
+
+
 def minute_bars(partials: DataFrame) -> DataFrame:
-    bars = merge_bar_partials(partials, ["sym", "session_date", "minute_ms"])
+    bars = merge_bar_partials(partials, MINUTE_KEYS)
     return bars.select(
         "sym",
         midnight_plus_millis("session_date", "minute_ms").alias("minute_start"),
@@ -226,9 +237,12 @@ def last_price_partials(ticks: DataFrame) -> DataFrame:
     )
 
 
+def combine_last_prices(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("sym").agg(F.max("last").alias("last"))
+
+
 def latest_ticks(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("sym").agg(F.max("last").alias("last"))
-    return merged.select(
+    return combine_last_prices(partials).select(
         "sym",
         midnight_plus_millis("last.session_date", "last.timestamp").alias("ts"),
         F.col("last.price").alias("price"),

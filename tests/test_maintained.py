@@ -1,6 +1,7 @@
 """Snapshots, the upserted bars table and incremental technicals: reruns
 change nothing, partial writes are ignored, results equal full builds."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -121,3 +122,38 @@ def test_batches_may_start_before_earlier_ones(spark):
         cols = ["ticker", "date", "PX_LAST", "CHG_PCT_1D", "MOV_AVG_2D", "STDEV_1D"]
         full = technicals(merge_partials(bar_partials(everything)), spec).select(*cols)
         assert_same_rows(spark_rows(job.table().select(*cols)), spark_rows(full))
+
+
+def write_bars(root, path, rows):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    columns = {c: [r[2] for r in rows] for c in ("open", "high", "low", "close")}
+    table = pa.table({"date": [r[0] for r in rows], "ticker": [r[1] for r in rows], **columns,
+                      "volume": pa.array([1] * len(rows), pa.int64())})
+    if path.startswith("open_snapshots"):
+        times = pa.array([dt.datetime(2024, 1, 2)] * len(rows), pa.timestamp("us", tz="UTC"))
+        table = table.append_column("captured_at", times)
+    os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+    pq.write_table(table, os.path.join(root, path))
+
+
+def test_new_bars_and_late_captures_enter_once(spark):
+    root = tempfile.mkdtemp()
+    write_bars(root, "daily_bars.parquet/a.parquet", [("20240102", "AAA", 10.0)])
+    write_bars(root, "open_snapshots.parquet/a.parquet", [("20240102", "AAA", 20.0)])
+    closes = lambda: {(r.ticker, r.date.day): r.close for r in bars_history_upsert(spark, root).collect()}
+    assert closes() == {("AAA", 2): 15.0}
+    write_bars(root, "daily_bars.parquet/b.parquet", [("20240103", "AAA", 7.0)])
+    write_bars(root, "open_snapshots.parquet/b.parquet", [("20240102", "AAA", 30.0)])
+    for _ in range(2):
+        assert closes() == {("AAA", 2): 20.0, ("AAA", 3): 7.0}
+
+
+def test_technicals_take_files_that_arrive_later(spark):
+    root = tempfile.mkdtemp()
+    days = [f"202406{d:02d}" for d in range(27, 31)] + [f"202407{d:02d}" for d in range(1, 9)]
+    for i, part in enumerate((days[:6], days[6:9], days[9:])):
+        write_bars(root, f"daily_bars.parquet/{i}.parquet", [(d, t, float(int(d) % 7 + k)) for d in part for k, t in ((5, "AAA"), (9, "VIX"))])
+        got = incremental_technicals(spark, root)
+        assert_same_rows(spark_rows(got), spark_rows(bars.bar_technicals(spark, root).select(*got.columns)))

@@ -164,3 +164,19 @@ def test_fan_out_writes_a_folder_per_subscriber(spark):
     assert sorted((r[0], r[2]) for r in got) == [("a", "QMKT"), ("a", "QMKT"), ("b", "BNDL"), ("b", "QMKT"), ("b", "QMKT")]
     sink = jobs._folder(spark, "subscriber_fan_out", root) + "/table"
     assert sorted(n for n in list_dirs(spark, sink) if n.startswith("subscriber=")) == ["subscriber=a", "subscriber=b"]
+
+
+def test_folding_partials_changes_nothing(spark):
+    from marketloom.storage import list_dirs
+    from marketloom.streaming import sinks
+
+    root, folder = fresh_root(), os.path.join(fresh_root(), "sink")
+    expected = []
+    for i in range(5):
+        write_ticks(root, f"trade_ticks.parquet/part-{i}.parquet", FIRST if i % 2 else LATER)
+        expected += FIRST if i % 2 else LATER
+        stream = jobs.stream_table(spark, root, "trade_ticks")
+        sinks.append_partials(stream, folder, tk.minute_partials, tk.combine_minute_partials, jobs.MINUTE_PARTIAL_SCHEMA, compact_after=2)
+        got = tk.minute_bars(sinks.read_partials(spark, folder, jobs.MINUTE_PARTIAL_SCHEMA))
+        assert_same_rows(spark_rows(got), spark_rows(tk.minute_bars(tk.minute_partials(batch_ticks(spark, expected)))))
+    assert len(list_dirs(spark, f"{folder}/{sinks.BASE}")) == 2
