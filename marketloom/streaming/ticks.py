@@ -127,12 +127,6 @@ def hour_of_day(millis: str) -> Column:
     return F.floor(F.col(millis) / F.lit(HOUR_MS)).cast("int")
 
 
-def drop_copies(ticks: DataFrame) -> DataFrame:
-    """One row per distinct tick, NaN prices equal to each other. On a
-    batch, partial aggregation collapses copies before the shuffle."""
-    return dedup_key(ticks).dropDuplicates(list(DEDUP_COLUMNS)).drop("_price_key")
-
-
 # ---- mergeable roll-ups -------------------------------------------------
 
 
