@@ -181,6 +181,8 @@ def append_new_rows(
         seen = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
         new = fresh.join(existing, seen, "left_anti")
         target = new_version(f"{folder}/{ROWS}").replace("/v-", "/version=v-")
-        new.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+        # Rows of a partition meet before the write, so that few files arise; large partitions are split.
+        dealt = new.hint("rebalance", *partition_by)
+        dealt.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
 
     drain(stream, folder, write_batch)
