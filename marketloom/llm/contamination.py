@@ -134,8 +134,8 @@ def build_classes(item_ids: list[int], texts: list[bytes]) -> list[ItemClass]:
 
 
 def _candidates(codes: np.ndarray, bounds: np.ndarray, group: ItemClass) -> np.ndarray:
-    """Pairs of a start in ``codes`` and an item of the group that share a key;
-    starts are rounded down to multiples of eight."""
+    """Text, start in ``codes`` and item of the group for each window that shares
+    a key with an item; starts are rounded down to multiples of eight."""
     pairs_of_words = arrays.window_ranks(np.append(codes, np.uint64(0)), 2)
     place = np.minimum(np.searchsorted(group.word_pairs, pairs_of_words), len(group.word_pairs) - 1)
     total = np.concatenate(([0], np.cumsum(group.word_pairs[place] == pairs_of_words)))
@@ -146,14 +146,15 @@ def _candidates(codes: np.ndarray, bounds: np.ndarray, group: ItemClass) -> np.n
     # A walk may pass the end of the text, where it meets words of the next
     # one; the comparison doesn't.
     padded = np.concatenate((codes, np.zeros(group.steps, np.uint64)))
-    pairs = [np.zeros((0, 2), dtype=np.int64)]
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    pairs = [np.zeros((0, 3), dtype=np.int64)]
     all_made = walk_keys(padded, starts, range(len(group.keys)), group.steps) if len(starts) else []
     for made, (keys, item) in zip(all_made, group.keys):
         low, high = np.searchsorted(keys, made, "left"), np.searchsorted(keys, made, "right")
         many = high - low
         hit = np.repeat(np.arange(len(starts)), many)
         nth = np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
-        pairs.append(np.stack((starts[hit] // 8 * 8, item[low[hit] + nth]), axis=1))
+        pairs.append(np.stack((owner[hit], starts[hit] // 8 * 8, item[low[hit] + nth]), axis=1))
     return np.unique(np.concatenate(pairs), axis=0)
 
 
@@ -179,38 +180,36 @@ def _compare(codes: np.ndarray, bounds: np.ndarray, group: ItemClass, pairs: np.
     out = [np.zeros((0, 3), dtype=np.int64)]
     reach = _edits(group.longest) + 8
     for a in range(0, len(pairs), 4096):
-        start, item = pairs[a : a + 4096].T
-        # A rounded start may lie in the text before; look at both.
-        for text in {0, 1}:
-            owner = np.searchsorted(bounds, start + 7 * text, side="right") - 1
-            fresh = np.ones(len(start), bool) if not text else owner != np.searchsorted(bounds, start, side="right") - 1
-            if not fresh.any():
-                continue
-            at, which, own = start[fresh], item[fresh], owner[fresh]
-            span = np.arange(-reach, group.longest + reach + 8)
-            place = at[:, None] + span
-            inside = (place >= bounds[own][:, None]) & (place < bounds[own + 1][:, None])
-            words = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], np.uint64(0))
-            sizes = np.array([len(group.words[i]) for i in which])
-            pattern = np.full((len(which), group.longest), 1, dtype=np.uint64)
-            for row, i in enumerate(which):
-                pattern[row, : sizes[row]] = group.words[i]
-            distance = least_edits(pattern, sizes, words)
-            good = distance <= (sizes * (1 - MIN_SIMILARITY) + 1e-9).astype(np.int64)
-            out.append(np.stack((own[good], which[good], distance[good]), axis=1))
+        own, start, which = pairs[a : a + 4096].T
+        place = start[:, None] + np.arange(-reach, group.longest + reach + 8)
+        inside = (place >= bounds[own][:, None]) & (place < bounds[own + 1][:, None])
+        words = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], np.uint64(0))
+        sizes = np.array([len(group.words[i]) for i in which])
+        pattern = np.full((len(which), group.longest), 1, dtype=np.uint64)
+        for row, i in enumerate(which):
+            pattern[row, : sizes[row]] = group.words[i]
+        distance = least_edits(pattern, sizes, words)
+        good = distance <= (sizes * (1 - MIN_SIMILARITY) + 1e-9).astype(np.int64)
+        out.append(np.stack((own[good], which[good], distance[good]), axis=1))
     return np.concatenate(out)
 
 
+def find_items(texts: list[bytes], classes: list[ItemClass]) -> list[tuple[int, int, int, int]]:
+    """Text number, item id, distance and item words of all matches."""
+    codes, bounds = normal_words(texts)
+    best: dict[tuple[int, int, int], int] = {}
+    for group in classes if len(codes) else ():
+        pairs = _candidates(codes, bounds, group)
+        for text, item, distance in _compare(codes, bounds, group, pairs).tolist():
+            key = (text, int(group.ids[item]), len(group.words[item]))
+            best[key] = min(distance, best.get(key, distance))
+    return [(text, item, distance, size) for (text, item, size), distance in best.items()]
+
+
 def _scan(docs: DataFrame, classes: list[ItemClass]) -> DataFrame:
     def find(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
-        codes, bounds = normal_words(texts)
-        ids, best = arrays.long_ids(part), {}
-        for group in classes if len(codes) else ():
-            pairs = _candidates(codes, bounds, group)
-            for text, item, distance in _compare(codes, bounds, group, pairs).tolist():
-                key = (int(ids[text]), int(group.ids[item]), len(group.words[item]))
-                best[key] = min(distance, best.get(key, distance))
-        rows = [(doc, item, distance, size, 1 - distance / size) for (doc, item, size), distance in best.items()]
+        ids = arrays.long_ids(part)
+        rows = [(int(ids[text]), item, distance, size, 1 - distance / size) for text, item, distance, size in find_items(texts, classes)]
         return dict(zip(("doc_id", "item_id", "distance", "item_words", "similarity"), zip(*rows) if rows else [[]] * 5))
 
     return arrays.map_texts(arrays.text_rows(docs), find, MATCHES)

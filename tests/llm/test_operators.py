@@ -155,6 +155,16 @@ def test_benchmark_items_are_found_with_edits(spark, none):
     assert contamination.leaked_items(none, benchmark).count() == 0
 
 
+def test_short_items_are_found_wherever_they_stand():
+    for n in range(5, 14):
+        item = " ".join(f"i{k}" for k in range(n)).encode()
+        classes = contamination.build_classes([n], [item])
+        for before in range(8, 16):
+            filler = b"other " * before
+            assert contamination.find_items([b"", filler + item], classes) == [(1, n, 0, n)]
+            assert contamination.find_items([filler, item, b"", filler], classes) == [(1, n, 0, n)]
+
+
 def test_languages(spark, docs, none):
     rng = random.Random(1)
     sounds = {"aa": "ka to mi re su".split(), "bb": "pfl sch wur zen ung".split()}
