@@ -15,6 +15,8 @@ from marketloom.llm import contamination, jobs, language, near_duplicates, packi
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Documents packed by one task, ids included.
 GROUP_DOCS = 10_000
+# Documents are near-duplicates if they share this much of their shingles.
+DUPLICATE_PERCENT = 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    kept = near_duplicates.near_duplicates(docs, DUPLICATE_PERCENT).where("kept").select("doc_id")
     return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
 
 

@@ -16,6 +16,9 @@ per block and never a table of pairs; a large family is cut into many blocks.
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -25,9 +28,11 @@ from marketloom.llm.components import components
 from marketloom.storage import checkpointed
 
 SHINGLE_WORDS = 5
-# A pair with similarity 0.85 shares no band once in 220,000 times.
-BANDS, ROWS = 26, 6
 MIN_PERCENT = 85
+# Share of pairs just similar enough that may have no band in common.
+MAX_MISSED = 1 / 220_000
+# Most coordinates of a signature.
+COORDINATES = 156
 MEETING_ROUNDS = 2
 # Members of a family on one side of a block.
 BLOCK_DOCS = 500
@@ -35,6 +40,17 @@ BLOCK_DOCS = 500
 _CHUNK = 1 << 14
 
 
+def band_plan(min_percent: int) -> tuple[int, int]:
+    """Bands and rows a band: the longest bands, which bring the fewest chance
+    candidates, that find pairs of this similarity within the limits above."""
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(MAX_MISSED) / math.log1p(-((min(min_percent, 99) / 100) ** rows)))
+
+    rows = max((n for n in range(1, 17) if n * bands(n) <= COORDINATES), default=1)
+    return bands(rows), rows
+
+
 def shingles(texts: list[bytes], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Names of the distinct shingles of each text and the text of each name,
     in order of texts. A-Z are lower-cased. A text with fewer words is one
@@ -69,31 +85,31 @@ def _rank(places: np.ndarray) -> np.ndarray:
     return x
 
 
-def signatures(names: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
-    """Signature of each text, one row of coordinates; texts without shingles
+def signatures(names: np.ndarray, owners: np.ndarray, n_texts: int, size: int) -> np.ndarray:
+    """Signature of each text, one row of ``size`` coordinates; texts without shingles
     keep the largest value."""
     places = (arrays.mix(names) >> np.uint64(32)).astype(np.uint32)
-    out = np.full((BANDS * ROWS, n_texts), 0xFFFFFFFF, dtype=np.uint32)
+    out = np.full((size, n_texts), 0xFFFFFFFF, dtype=np.uint32)
     for a in range(0, len(places), _CHUNK):
         ring, owner = places[a : a + _CHUNK], owners[a : a + _CHUNK]
         starts = np.flatnonzero(arrays.run_starts(owner))
         texts = owner[starts]
-        for turn in range(BANDS * ROWS):
+        for turn in range(size):
             least = np.minimum.reduceat(_rank(ring + np.uint32(turn)), starts)
             out[turn, texts] = np.minimum(out[turn, texts], least)
     return out.T
 
 
-def _describe(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
+def _describe(part: pa.RecordBatch, texts: list[bytes], n_bands: int, rows: int) -> dict[str, object]:
     names, owners = shingles(texts)
-    bands = signatures(names, owners, len(texts)).reshape(len(texts), BANDS, ROWS).astype(np.uint64)
-    value = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(texts), axis=0)
-    for row in range(ROWS):
+    bands = signatures(names, owners, len(texts), n_bands * rows).reshape(len(texts), n_bands, rows).astype(np.uint64)
+    value = np.arange(n_bands, dtype=np.uint64)[None, :].repeat(len(texts), axis=0)
+    for row in range(rows):
         value = arrays.mix(value + bands[:, :, row])
     totals = np.zeros((2, len(texts)), dtype=np.uint64)
     for total, code in zip(totals, (names, arrays.mix(names))):
         np.add.at(total, owners, arrays.mix(code))
-    edges = np.arange(len(texts) + 1) * BANDS
+    edges = np.arange(len(texts) + 1) * n_bands
     return {
         "doc_id": part.column("doc_id"),
         "n_shingles": np.bincount(owners, minlength=len(texts)),
@@ -103,7 +119,7 @@ def _describe(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
     }
 
 
-def _linked(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
+def _linked(part: pa.RecordBatch, texts: list[bytes], min_percent: int) -> dict[str, object]:
     """Pairs whose full sets are similar enough."""
     others = [t or b"" for t in part.column("other_text").to_pylist()]
     keys, owners, sizes = [], [], []
@@ -114,16 +130,17 @@ def _linked(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
         sizes.append(np.bincount(owner, minlength=len(texts)))
     _, place, _ = np.intersect1d(*keys, assume_unique=True, return_indices=True)
     both = np.bincount(owners[0][place], minlength=len(texts))
-    good = 100 * both >= MIN_PERCENT * (sizes[0] + sizes[1] - both)
+    good = 100 * both >= min_percent * (sizes[0] + sizes[1] - both)
     chosen = part.filter(pa.array(good & (both > 0)))
     return {"u": chosen.column("u"), "v": chosen.column("v")}
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The linked ones of ``pairs`` (``u``, ``v``)."""
     own = texts.select(F.col("rep").alias("u"), "text")
     other = texts.select(F.col("rep").alias("v"), F.col("text").alias("other_text"))
-    return arrays.map_texts(pairs.join(own, "u").join(other, "v"), _linked, "u long, v long")
+    linked = functools.partial(_linked, min_percent=min_percent)
+    return arrays.map_texts(pairs.join(own, "u").join(other, "v"), linked, "u long, v long")
 
 
 def _common(names: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
@@ -142,7 +159,7 @@ def _common(names: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
     return common
 
 
-def _link_blocks(table: pa.Table) -> pa.Table:
+def _link_blocks(table: pa.Table, min_percent: int) -> pa.Table:
     """Links that connect the similar texts of each block."""
     ids, block = table.column("rep").to_numpy(), table.column("block").to_numpy()
     texts = table.column("text").to_pylist()
@@ -151,7 +168,7 @@ def _link_blocks(table: pa.Table) -> pa.Table:
     for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
         common = _common(*shingles([texts[i] for i in rows]), len(rows))
         size = np.diag(common)
-        linked = 100 * common >= MIN_PERCENT * (size[:, None] + size[None, :] - common)
+        linked = 100 * common >= min_percent * (size[:, None] + size[None, :] - common)
         label, before = np.arange(len(rows)), None
         while before is None or (label != before).any():
             before, label = label, np.where(linked, label, len(rows)).min(axis=1)
@@ -160,7 +177,7 @@ def _link_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"u": u, "v": v})
 
 
-def _compare_families(guests: DataFrame, texts: DataFrame) -> DataFrame:
+def _compare_families(guests: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """Links among documents that share bands, directly or through others."""
     families = components(guests.select(F.col("rep").alias("u"), F.col("host.rep").alias("v")))
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("sides"))
@@ -170,10 +187,14 @@ def _compare_families(guests: DataFrame, texts: DataFrame) -> DataFrame:
     block = F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other"))
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = members.select("rep", block.alias("block")).withColumn("bucket", F.pmod("block", F.lit(buckets)))
-    return dealt.join(texts, "rep").groupBy("bucket").applyInArrow(_link_blocks, "u long, v long")
+
+    def link(table: pa.Table) -> pa.Table:
+        return _link_blocks(table, min_percent)
+
+    return dealt.join(texts, "rep").groupBy("bucket").applyInArrow(link, "u long, v long")
 
 
-def _links(entries: DataFrame, docs: DataFrame) -> DataFrame:
+def _links(entries: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
     """Components of representatives, from ``entries`` (``band``, ``rep``)."""
     shared = entries.groupBy("band").agg(F.count("*").alias("docs")).where("docs > 1").select("band")
     entries = checkpointed(entries.join(shared, "band"))
@@ -188,30 +209,32 @@ def _links(entries: DataFrame, docs: DataFrame) -> DataFrame:
         bands = placed.groupBy("band").agg(host.alias("host"), F.min("component").alias("lo"), F.max("component").alias("hi"))
         guests = placed.join(bands.where("lo != hi").select("band", "host"), "band")
         if turn == MEETING_ROUNDS:
-            return components(edges.union(_compare_families(checkpointed(guests), texts)))
+            return components(edges.union(_compare_families(checkpointed(guests), texts, min_percent)))
         met = guests.where("component != host.component").groupBy("rep").agg(F.min("host.rep").alias("host"))
         pairs = met.select(F.greatest("rep", "host").alias("u"), F.least("rep", "host").alias("v")).distinct()
-        edges = edges.union(checkpointed(_verify(pairs, texts)))
+        edges = edges.union(checkpointed(_verify(pairs, texts, min_percent)))
         labels = components(edges).withColumnRenamed("node", "rep")
         placed = entries.join(labels, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """For every document: ``n_shingles``, ``component_id`` (the smallest
     document it is linked with, directly or through others, itself included)
     and ``kept``, true for that smallest one.
 
-    Documents are linked when their sets share at least 85 percent of their
-    union. One without words is linked with nothing.
+    Documents are linked when their sets share at least ``min_percent`` of
+    their union. One without words is linked with nothing.
     """
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
-    described = checkpointed(arrays.map_texts(arrays.text_rows(docs), _describe, schema))
+    n_bands, rows = band_plan(min_percent)
+    describe = functools.partial(_describe, n_bands=n_bands, rows=rows)
+    described = checkpointed(arrays.map_texts(arrays.text_rows(docs), describe, schema))
     full = described.where("n_shingles > 0")
     # Documents with one set are linked; the smallest stands for them.
     same = ["set_a", "set_b", "n_shingles"]
     classes = checkpointed(full.groupBy(same).agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")))
     entries = classes.select(F.explode("bands").alias("band"), "rep")
-    linked = _links(entries, docs).withColumnRenamed("node", "rep")
+    linked = _links(entries, docs, min_percent).withColumnRenamed("node", "rep")
     named = classes.join(linked, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return described.join(named, same, "left").select(

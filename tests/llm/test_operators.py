@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketloom.llm import (
     contamination, language, near_duplicates, packing, passages, quality, sharding, suffix_ranks, token_store, tokens, wrappers,
 )
@@ -78,6 +79,20 @@ def test_near_duplicates(docs, none, texts):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_pipeline_drops_documents_that_are_80_percent_alike(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(20):
+        # 100 and 120 shingles, 100 in common: 83 percent.
+        own = words(rng, 124, 10**6)
+        rows += [(2 * i, " ".join(own[:104]), "en", "own", 1), (2 * i + 1, " ".join(own), "en", "own", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(0, 40, 2))
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 40
+    assert near_duplicates.band_plan(85) == (26, 6) and near_duplicates.band_plan(80) == (31, 5)
+
+
 def test_repeated_strings(docs, none, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
