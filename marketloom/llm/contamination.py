@@ -6,7 +6,8 @@ turns it into Hamming distance: the walk writes down the word it stands on and
 then stays or moves on, as a random bit for that step and word says, so two
 sequences fall back into step after an edit. Sampled steps of several walks
 serve as hash keys of the window that starts at each word. Windows that share a
-key with an item are compared with it exactly.
+key with an item are compared with it exactly. Items of so few words that no edit
+is allowed are looked up as they are.
 
 Before that, a window must hold as many pairs of neighbouring words of the items
 as a match can't do without; this drops no match.
@@ -14,6 +15,8 @@ as a match can't do without; this drops no match.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +26,8 @@ from pyspark.sql import DataFrame, functions as F
 from marketloom.llm import arrays
 
 MIN_SIMILARITY = 0.8
-# Shorter items would match ordinary phrases.
-MIN_ITEM_WORDS = 5
+# Shorter items may have no edit.
+MIN_EDITED_WORDS = 5
 TARGET_RECALL = 0.995
 SAMPLED_STEPS = 3
 MAX_WALKS = 64
@@ -35,14 +38,27 @@ BLOCK_ITEMS = 20_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Punctuation separates words.
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_MARKS = re.compile("[%s]+" % "".join(c for c in map(chr, range(128, 0x10000)) if unicodedata.category(c)[0] in "PZ"))
+# Thai, Lao, Myanmar, Khmer, Tai and Javanese letters, kana, bopomofo and Han:
+# no spaces stand between words, so each character counts as one.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua980-\ua9df\u2e80-\u2fdf\u3005-\u3007"
+    "\u3021-\u3029\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 MATCHES = "doc_id long, item_id long, distance int, item_words int, similarity double"
 
 
+def _spaced(text: str) -> str:
+    """The text with spaces for punctuation beyond ASCII and around characters
+    that are words of their own."""
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", _MARKS.sub(" ", text))
+
+
 def normal_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of all texts, without punctuation, and
     where each text's words begin."""
-    plain = [t.decode("utf-8", "replace").lower().encode().translate(_PLAIN) for t in texts]
+    plain = [_spaced(t.decode("utf-8", "replace").lower()).encode().translate(_PLAIN) for t in texts]
     words = arrays.split_words(plain)
     return arrays.hash_words(words), words.bounds
 
@@ -103,7 +119,7 @@ def build_classes(item_ids: list[int], texts: list[bytes]) -> list[ItemClass]:
     randomly edited copies of the items with the target recall."""
     codes, bounds = normal_words(texts)
     items = sorted(
-        ((codes[a:b], i) for i, a, b in zip(item_ids, bounds, bounds[1:]) if b - a >= MIN_ITEM_WORDS),
+        ((codes[a:b], i) for i, a, b in zip(item_ids, bounds, bounds[1:]) if b - a >= MIN_EDITED_WORDS),
         key=lambda item: (len(item[0]), item[1]),
     )
     classes = []
@@ -133,6 +149,29 @@ def build_classes(item_ids: list[int], texts: list[bytes]) -> list[ItemClass]:
     return classes
 
 
+def build_phrases(item_ids: list[int], texts: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Names, sorted, and ids of the items that may have no edit, by their
+    number of words."""
+    codes, bounds = normal_words(texts)
+    sizes, ids, phrases = np.diff(bounds), np.array(item_ids, dtype=np.int64), {}
+    for size in range(1, MIN_EDITED_WORDS):
+        own = np.flatnonzero(sizes == size)
+        if len(own):
+            names = arrays.window_ranks(codes, size)[bounds[own]]
+            order = np.argsort(names, kind="stable")
+            phrases[size] = names[order], ids[own[order]]
+    return phrases
+
+
+def _hits(made: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places in ``made`` and in the sorted ``keys`` with equal
+    values."""
+    low, high = np.searchsorted(keys, made, "left"), np.searchsorted(keys, made, "right")
+    many = high - low
+    hit = np.repeat(np.arange(len(made)), many)
+    return hit, low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
+
+
 def _candidates(codes: np.ndarray, bounds: np.ndarray, group: ItemClass) -> np.ndarray:
     """Text, start in ``codes`` and item of the group for each window that shares
     a key with an item; starts are rounded down to multiples of eight."""
@@ -150,11 +189,8 @@ def _candidates(codes: np.ndarray, bounds: np.ndarray, group: ItemClass) -> np.n
     pairs = [np.zeros((0, 3), dtype=np.int64)]
     all_made = walk_keys(padded, starts, range(len(group.keys)), group.steps) if len(starts) else []
     for made, (keys, item) in zip(all_made, group.keys):
-        low, high = np.searchsorted(keys, made, "left"), np.searchsorted(keys, made, "right")
-        many = high - low
-        hit = np.repeat(np.arange(len(starts)), many)
-        nth = np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
-        pairs.append(np.stack((owner[hit], starts[hit] // 8 * 8, item[low[hit] + nth]), axis=1))
+        hit, key = _hits(made, keys)
+        pairs.append(np.stack((owner[hit], starts[hit] // 8 * 8, item[key]), axis=1))
     return np.unique(np.concatenate(pairs), axis=0)
 
 
@@ -194,7 +230,9 @@ def _compare(codes: np.ndarray, bounds: np.ndarray, group: ItemClass, pairs: np.
     return np.concatenate(out)
 
 
-def find_items(texts: list[bytes], classes: list[ItemClass]) -> list[tuple[int, int, int, int]]:
+def find_items(
+    texts: list[bytes], classes: list[ItemClass], phrases: dict[int, tuple[np.ndarray, np.ndarray]]
+) -> list[tuple[int, int, int, int]]:
     """Text number, item id, distance and item words of all matches."""
     codes, bounds = normal_words(texts)
     best: dict[tuple[int, int, int], int] = {}
@@ -203,13 +241,19 @@ def find_items(texts: list[bytes], classes: list[ItemClass]) -> list[tuple[int,
         for text, item, distance in _compare(codes, bounds, group, pairs).tolist():
             key = (text, int(group.ids[item]), len(group.words[item]))
             best[key] = min(distance, best.get(key, distance))
+    for size, (names, ids) in phrases.items():
+        made = arrays.window_ranks(codes, size) if len(codes) >= size else codes[:0]
+        start, item = _hits(made, names)
+        text = np.searchsorted(bounds, start, side="right") - 1
+        whole = start + size <= bounds[text + 1]
+        best |= {(t, i, size): 0 for t, i in zip(text[whole].tolist(), ids[item[whole]].tolist())}
     return [(text, item, distance, size) for (text, item, size), distance in best.items()]
 
 
-def _scan(docs: DataFrame, classes: list[ItemClass]) -> DataFrame:
+def _scan(docs: DataFrame, classes: list[ItemClass], phrases: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     def find(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
         ids = arrays.long_ids(part)
-        rows = [(int(ids[text]), item, distance, size, 1 - distance / size) for text, item, distance, size in find_items(texts, classes)]
+        rows = [(int(ids[text]), item, distance, size, 1 - distance / size) for text, item, distance, size in find_items(texts, classes, phrases)]
         return dict(zip(("doc_id", "item_id", "distance", "item_words", "similarity"), zip(*rows) if rows else [[]] * 5))
 
     return arrays.map_texts(arrays.text_rows(docs), find, MATCHES)
@@ -219,8 +263,9 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: the edit
     distance in words and the similarity (1 less distance per item word).
 
-    ``items`` holds ``item_id`` and ``text``. Items of fewer than five words and
-    NULL texts match nothing. Large item tables are looked for in blocks, one
+    ``items`` holds ``item_id`` and ``text``. In scripts without spaces each
+    character counts as a word. Items of fewer than five words match only word
+    for word; those without words match nothing. Large item tables are looked for in blocks, one
     scan of the documents each.
     """
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
@@ -228,7 +273,8 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).where("text is not null and item_id is not null")
         rows = own.select("item_id", F.col("text").cast("binary").alias("text")).collect()
-        classes = build_classes([row["item_id"] for row in rows], [bytes(row["text"]) for row in rows])
-        if classes:
-            found = found.union(_scan(docs, classes)) if block else _scan(docs, classes)
+        named = [row["item_id"] for row in rows], [bytes(row["text"]) for row in rows]
+        classes, phrases = build_classes(*named), build_phrases(*named)
+        if classes or phrases:
+            found = found.union(_scan(docs, classes, phrases)) if block else _scan(docs, classes, phrases)
     return found

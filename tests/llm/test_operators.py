@@ -176,8 +176,18 @@ def test_short_items_are_found_wherever_they_stand():
         classes = contamination.build_classes([n], [item])
         for before in range(8, 16):
             filler = b"other " * before
-            assert contamination.find_items([b"", filler + item], classes) == [(1, n, 0, n)]
-            assert contamination.find_items([filler, item, b"", filler], classes) == [(1, n, 0, n)]
+            assert contamination.find_items([b"", filler + item], classes, {}) == [(1, n, 0, n)]
+            assert contamination.find_items([filler, item, b"", filler], classes, {}) == [(1, n, 0, n)]
+
+
+def test_items_of_few_words_and_without_spaces_are_found():
+    items = ["Quokka!", "blue quokka jumps", "水の都で古い橋を渡る猫は毎朝魚を待つ", "แมวสีส้มนอนบนหลังคา", "橋猫", "?!", "quokka"]
+    named = list(range(len(items))), [item.encode() for item in items]
+    texts = ["a blue", "quokka", "", "one blue, Quokka jumps", "昨日、水の都で古い橋を渡る犬は毎朝魚を待つ。", "x แมวสีส้มนอนบนหลังคา y", "橋と猫", "“橋猫”", "quokkas"]
+    found = contamination.find_items([t.encode() for t in texts], contamination.build_classes(*named), contamination.build_phrases(*named))
+    assert {(text, item, edits) for text, item, edits, _ in found} == {
+        (1, 0, 0), (1, 6, 0), (3, 0, 0), (3, 6, 0), (3, 1, 0), (4, 2, 1), (5, 3, 0), (7, 4, 0)
+    }
 
 
 def test_languages(spark, docs, none):
