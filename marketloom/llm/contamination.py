@@ -6,7 +6,9 @@ turns it into Hamming distance: the walk writes down the word it stands on and
 then stays or moves on, as a random bit for that step and word says, so two
 sequences fall back into step after an edit. Sampled steps of several walks
 serve as hash keys of the window that starts at each word. Windows that share a
-key with an item are compared with it exactly. Items of so few words that no edit
+key with an item are compared with it exactly. Long items are cut into parts with
+keys of their own, as walks drift apart over many edits: in a match, at least one
+part has no larger share of edits than the whole item may have. Items of so few words that no edit
 is allowed are looked up as they are.
 
 Before that, a window must hold as many pairs of neighbouring words of the items
@@ -30,8 +32,11 @@ MIN_SIMILARITY = 0.8
 MIN_EDITED_WORDS = 5
 TARGET_RECALL = 0.995
 SAMPLED_STEPS = 3
-MAX_WALKS = 64
 _WALKS_AT_ONCE = 4
+# Longest part of an item that gets keys of its own.
+PART_WORDS = 60
+# Words of items compared side by side.
+_COMPARED = 1 << 18
 # Items that one scan of the documents looks for.
 BLOCK_ITEMS = 20_000
 
@@ -86,12 +91,16 @@ def walk_keys(codes: np.ndarray, starts: np.ndarray, walks: range, steps: int) -
 
 @dataclass
 class ItemClass:
-    """Items of similar length, with their keys under every walk."""
+    """Parts of similar length, with their keys under every walk, and the items
+    they are from."""
 
     shortest: int
     longest: int
-    # Pairs of neighbouring words in the items, sorted.
+    # Pairs of neighbouring words in the parts, sorted.
     word_pairs: np.ndarray
+    # The item of each part, and the part's place in it.
+    item_of: np.ndarray
+    offsets: np.ndarray
     ids: np.ndarray
     words: list[np.ndarray]
     steps: int
@@ -115,26 +124,30 @@ def _edited(words: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 
 
 def build_classes(item_ids: list[int], texts: list[bytes]) -> list[ItemClass]:
-    """Group items by length and choose the number of walks: as many as find
-    randomly edited copies of the items with the target recall."""
+    """Group items, or parts of long ones, by length and choose the number of
+    walks: as many as find randomly edited copies with the target recall."""
     codes, bounds = normal_words(texts)
-    items = sorted(
-        ((codes[a:b], i) for i, a, b in zip(item_ids, bounds, bounds[1:]) if b - a >= MIN_EDITED_WORDS),
-        key=lambda item: (len(item[0]), item[1]),
-    )
+    parts = []
+    for item, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+        if b - a >= MIN_EDITED_WORDS:
+            cuts = np.linspace(a, b, -(-(b - a) // PART_WORDS) + 1).astype(np.int64).tolist()
+            parts += [(end - start, item, start - a) for start, end in zip(cuts, cuts[1:])]
+    parts.sort()
     classes = []
-    while items:
-        shortest = len(items[0][0])
-        group = [item for item in items if len(item[0]) <= shortest * 1.3]
-        items = items[len(group) :]
-        words = [w for w, _ in group]
+    while parts:
+        shortest = parts[0][0]
+        group = [part for part in parts if part[0] <= shortest * 1.3]
+        parts = parts[len(group) :]
+        sizes, owners, offsets = np.array(group).T
+        words = [codes[a : a + size] for a, size in zip(bounds[owners] + offsets, sizes)]
+        items, item_of = np.unique(owners, return_inverse=True)
         steps = max(SAMPLED_STEPS, int(1.5 * shortest))
         flat, starts = _padded(words, steps)
         rng = np.random.default_rng(0)
         picked = rng.integers(0, len(words), 1000)
         copies, copy_starts = _padded([_edited(words[i], rng) for i in picked], steps)
         found, keys = np.zeros(len(picked), dtype=bool), []
-        while len(keys) < MAX_WALKS and found.mean() < TARGET_RECALL:
+        while found.mean() < TARGET_RECALL:
             walks = range(len(keys), len(keys) + _WALKS_AT_ONCE)
             made = walk_keys(flat, starts, walks, steps)
             # An edit of the first word moves the best start by one.
@@ -144,7 +157,17 @@ def build_classes(item_ids: list[int], texts: list[bytes]) -> list[ItemClass]:
                 order = np.argsort(key, kind="stable")
                 keys.append((key[order], order))
         classes.append(
-            ItemClass(shortest, len(words[-1]), np.unique(np.concatenate([arrays.window_ranks(w, 2) for w in words])), np.array([i for _, i in group]), words, steps, keys)
+            ItemClass(
+                shortest,
+                len(words[-1]),
+                np.unique(np.concatenate([arrays.window_ranks(w, 2) for w in words])),
+                item_of,
+                offsets,
+                np.array([item_ids[i] for i in items]),
+                [codes[bounds[i] : bounds[i + 1]] for i in items],
+                steps,
+                keys,
+            )
         )
     return classes
 
@@ -174,7 +197,8 @@ def _hits(made: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _candidates(codes: np.ndarray, bounds: np.ndarray, group: ItemClass) -> np.ndarray:
     """Text, start in ``codes`` and item of the group for each window that shares
-    a key with an item; starts are rounded down to multiples of eight."""
+    a key with a part of the item. The start is where the item would begin but
+    for edits, rounded down to a multiple of eight."""
     pairs_of_words = arrays.window_ranks(np.append(codes, np.uint64(0)), 2)
     place = np.minimum(np.searchsorted(group.word_pairs, pairs_of_words), len(group.word_pairs) - 1)
     total = np.concatenate(([0], np.cumsum(group.word_pairs[place] == pairs_of_words)))
@@ -188,9 +212,10 @@ def _candidates(codes: np.ndarray, bounds: np.ndarray, group: ItemClass) -> np.n
     owner = np.searchsorted(bounds, starts, side="right") - 1
     pairs = [np.zeros((0, 3), dtype=np.int64)]
     all_made = walk_keys(padded, starts, range(len(group.keys)), group.steps) if len(starts) else []
-    for made, (keys, item) in zip(all_made, group.keys):
+    for made, (keys, parts) in zip(all_made, group.keys):
         hit, key = _hits(made, keys)
-        pairs.append(np.stack((owner[hit], starts[hit] // 8 * 8, item[key]), axis=1))
+        part = parts[key]
+        pairs.append(np.stack((owner[hit], (starts[hit] - group.offsets[part]) // 8 * 8, group.item_of[part]), axis=1))
     return np.unique(np.concatenate(pairs), axis=0)
 
 
@@ -214,14 +239,19 @@ def least_edits(pattern: np.ndarray, sizes: np.ndarray, text: np.ndarray) -> np.
 def _compare(codes: np.ndarray, bounds: np.ndarray, group: ItemClass, pairs: np.ndarray) -> np.ndarray:
     """Text, item and distance of the pairs that match."""
     out = [np.zeros((0, 3), dtype=np.int64)]
-    reach = _edits(group.longest) + 8
-    for a in range(0, len(pairs), 4096):
-        own, start, which = pairs[a : a + 4096].T
-        place = start[:, None] + np.arange(-reach, group.longest + reach + 8)
+    lengths = np.array([len(words) for words in group.words])
+    # Items of like length side by side, the longest first.
+    pairs, done = pairs[np.argsort(-lengths[pairs[:, 2]], kind="stable")], 0
+    while done < len(pairs):
+        longest = int(lengths[pairs[done, 2]])
+        own, start, which = pairs[done : done + max(1, _COMPARED // longest)].T
+        done += len(own)
+        reach = _edits(longest) + 8
+        place = start[:, None] + np.arange(-reach, longest + reach + 8)
         inside = (place >= bounds[own][:, None]) & (place < bounds[own + 1][:, None])
         words = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], np.uint64(0))
-        sizes = np.array([len(group.words[i]) for i in which])
-        pattern = np.full((len(which), group.longest), 1, dtype=np.uint64)
+        sizes = lengths[which]
+        pattern = np.full((len(which), longest), 1, dtype=np.uint64)
         for row, i in enumerate(which):
             pattern[row, : sizes[row]] = group.words[i]
         distance = least_edits(pattern, sizes, words)

@@ -190,6 +190,21 @@ def test_items_of_few_words_and_without_spaces_are_found():
     }
 
 
+def test_long_items_are_found_with_a_fifth_of_their_words_edited():
+    rng = random.Random(6)
+    items, texts = [], []
+    for _ in range(100):
+        item = words(rng, 400, 5000)
+        copy = list(item)
+        for _ in range(80):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = rng.choice([[], ["other"]])
+        items.append(" ".join(item).encode())
+        texts.append(" ".join(words(rng, 50, 5000) + copy + words(rng, 50, 5000)).encode())
+    found = contamination.find_items(texts, contamination.build_classes(list(range(100)), items), {})
+    assert {(text, item) for text, item, _, _ in found} == {(i, i) for i in range(100)}
+
+
 def test_languages(spark, docs, none):
     rng = random.Random(1)
     sounds = {"aa": "ka to mi re su".split(), "bb": "pfl sch wur zen ung".split()}
