@@ -4,7 +4,9 @@ Pages of one host come from few templates. One page of each host serves as its
 model; the tree of every other page is aligned with it by simple tree matching.
 Texts of the model that nearly all pages repeat in the same place belong to the
 template and are dropped; places whose text varies are slots, and hold content
-unless their element says otherwise (menus, footers, adverts, comments).
+unless their element says otherwise (menus, footers, adverts, comments). An
+element with most of the varying text is content whatever it is called: a page
+may be one large form, or its body may say that it has a sidebar.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ BROADCAST_BYTES = 32 << 20
 SALTS = 64
 ALIGN_LIMIT = 2_500
 
-# Elements that never hold article text.
+# Elements without text to read.
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button input select textarea option iframe svg canvas "
-    "object embed audio video menu dialog title xmp noembed noframes".split()
+    "head script style noscript template input select textarea option iframe svg canvas object embed audio video title xmp "
+    "noembed noframes".split()
 )
+# Elements around an article.
+SIDES = frozenset("nav footer aside form button menu dialog".split())
 # Words in class, id or role names of parts around an article.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary "
@@ -49,29 +53,75 @@ def _is_around(label: str) -> bool:
     return any(word in AROUND for word in _NAME.findall(label))
 
 
-def _article(root: html_tree.Node) -> html_tree.Node:
-    """The element that a page marks as its main part, else the whole page."""
-    found: dict[str, list[html_tree.Node]] = {"article": [], "main": []}
-    work = [root]
+def _varying(root: html_tree.Node, pairs: dict[int, html_tree.Node]) -> dict[int, int]:
+    """Characters below each node that the model doesn't repeat in their place;
+    all characters if it repeats the whole page."""
+    order, work = [], [root]
     while work:
         node = work.pop()
-        if node.tag in DROPPED or _is_around(node.label):
+        order.append(node)
+        if node.tag not in DROPPED:
+            work += node.children
+    sizes = {node.number: len(_clean(node.text)) for node in order if not node.tag}
+    fresh = {
+        node.number: sizes[node.number]
+        for node in order
+        if not node.tag and (node.number not in pairs or _clean(pairs[node.number].text) != _clean(node.text))
+    }
+    out = fresh if any(fresh.values()) else sizes
+    for node in reversed(order):
+        if node.tag:
+            out[node.number] = sum(out.get(child.number, 0) for child in node.children)
+    return out
+
+
+def _is_side(node: html_tree.Node, varying: dict[int, int]) -> bool:
+    """Whether an element is called a part around the article, and isn't where
+    most of the varying text stands."""
+    return (node.tag in SIDES or _is_around(node.label)) and 2 * varying.get(node.number, 0) <= varying[0]
+
+
+def _article(root: html_tree.Node, varying: dict[int, int]) -> html_tree.Node:
+    """The element that a page marks as its main part, else the whole page.
+
+    One inside a part around the article counts if it has more varying text
+    than all that stands outside such parts.
+    """
+    found: dict[str, list[html_tree.Node]] = {"article": [], "main": []}
+    inner: list[html_tree.Node] = []
+    outside, work = 0, [(root, False)]
+    while work:
+        node, side = work.pop()
+        if node.tag in DROPPED:
             continue
-        if node.tag == "article":
-            found["article"].append(node)
+        side = side or _is_side(node, varying)
+        if not node.tag:
+            outside += 0 if side else varying.get(node.number, 0)
             continue
-        if node.tag == "main" or _BODY_NAMES & set(_NAME.findall(node.label)):
-            found["main"].append(node)
-        work += reversed(node.children)
+        marked = node.tag if node.tag in found else "main" if _BODY_NAMES & set(_NAME.findall(node.label)) else ""
+        if marked and side:
+            inner.append(node)
+        elif marked:
+            found[marked].append(node)
+        if marked != "article":
+            work += [(child, side) for child in reversed(node.children)]
     if len(found["article"]) == 1:
         return found["article"][0]
-    return found["main"][0] if found["main"] else root
+    if found["main"]:
+        return found["main"][0]
+    largest = max(inner, key=lambda node: varying.get(node.number, 0), default=root)
+    return largest if inner and not found["article"] and varying.get(largest.number, 0) > outside else root
 
 
-def blocks(root: html_tree.Node) -> list[list[html_tree.Node]]:
-    """Text nodes of the main part, grouped by block, in page order."""
+def blocks(root: html_tree.Node, pairs: dict[int, html_tree.Node]) -> list[list[html_tree.Node]]:
+    """Text nodes of the main part, grouped by block, in page order. ``pairs``
+    holds the model's twin of each node that has one."""
+    varying = _varying(root, pairs)
     out: list[list[html_tree.Node]] = [[]]
-    main = _article(root)
+    main = _article(root, varying)
+
+    def is_header(node: html_tree.Node) -> bool:
+        return node.tag == "header" and main is root and 2 * varying.get(node.number, 0) <= varying[0]
 
     def walk(top: html_tree.Node) -> None:
         work: list[html_tree.Node | None] = [top]
@@ -81,9 +131,7 @@ def blocks(root: html_tree.Node) -> list[list[html_tree.Node]]:
                 out.append([])
             elif not node.tag:
                 out[-1].append(node)
-            elif node is top or not (
-                node.tag in DROPPED or _is_around(node.label) or (node.tag == "header" and main is root)
-            ):
+            elif node is top or not (node.tag in DROPPED or _is_side(node, varying) or is_header(node)):
                 if node.tag == "br":
                     out[-1].append(html_tree.Node("", text=" "))
                 elif node.tag not in html_tree.INLINE:
@@ -114,7 +162,7 @@ def _extract(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
         pairs: dict[int, html_tree.Node] = {}
         html_tree.align(tree, _model(model or ""), pairs, ALIGN_LIMIT)
         found, repeats, votes, same = [], [], [], 0
-        for block in blocks(tree):
+        for block in blocks(tree, pairs):
             text = _clean("".join(node.text for node in block))
             if not text:
                 continue

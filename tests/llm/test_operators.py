@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from marketloom.llm import (
-    contamination, language, near_duplicates, packing, passages, quality, sharding, suffix_ranks, token_store, tokens, wrappers,
+    contamination, html_tree, language, near_duplicates, packing, passages, quality, sharding, suffix_ranks, token_store, tokens, wrappers,
 )
 from marketloom.storage import location
 
@@ -258,3 +258,16 @@ def test_page_text(spark):
     assert all(got[i] == f"Title {i}\nFirst & {i} part goes on\nSecond {i}" for i in range(20))
     assert got[100] == got[101] == "" and got[102] == "Loose text\nmore" and len(got) == len(rows)
     assert wrappers.main_text(pages.limit(0), location(spark, "tests", "no_pages")).count() == 0
+
+
+def test_labels_of_elements_that_hold_the_article_drop_nothing():
+    page = """<body class="post has-sidebar"><form id="search-page"><div class=sidebar>Side {i}</div><div class="story share-bar">
+<p>The long story of number {i} <p>goes on for {i} days</div></form><div id=comments><p>Nice {i}</div></body>"""
+    marked = """<div class="with-comments"><article>Short story {i}</article></div><div id=comments>A lot of talk {i}</div>
+<div class=replies>A lot of other talk {i}</div>"""
+    for text, want in ((page, "The long story of number {i}|goes on for {i} days"), (marked, "Short story {i}")):
+        for i in (7, 8):
+            tree, pairs = html_tree.parse(text.format(i=i)), {}
+            html_tree.align(tree, html_tree.parse(text.format(i=7)), pairs, wrappers.ALIGN_LIMIT)
+            found = (" ".join("".join(node.text for node in block).split()) for block in wrappers.blocks(tree, pairs))
+            assert "|".join(filter(None, found)) == want.format(i=i)
