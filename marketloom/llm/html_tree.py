@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import html
+import math
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S
 )
@@ -27,13 +31,17 @@ _IN_PARAGRAPH = INLINE | {"p"}
 @dataclass(slots=True)
 class Node:
     """An element, or a text if ``tag`` is empty. ``label`` holds its class,
-    id and role names in lower case."""
+    id and role names in lower case. Nodes of one ``shape`` have equal elements
+    below them, those of one ``content`` equal texts too; ``size`` counts them."""
 
     tag: str
     label: str = ""
     text: str = ""
     children: list["Node"] = field(default_factory=list)
     number: int = 0
+    shape: int = 0
+    content: int = 0
+    size: int = 0
 
 
 def parse(page: str) -> Node:
@@ -93,53 +101,93 @@ def parse(page: str) -> Node:
     return root
 
 
-def align(a: Node, b: Node, pairs: dict[int, Node], limit: int) -> None:
-    """Simple tree matching: pair nodes of ``a`` (by number) with nodes of
-    ``b`` so that most nodes are paired, parents with parents and in order.
+def _describe(root: Node) -> None:
+    """Set shape, content and size of all nodes."""
+    order, work = [], [] if root.size else [root]
+    while work:
+        node = work.pop()
+        order.append(node)
+        work += node.children
+    for node in reversed(order):
+        node.shape = hash((node.tag, node.label, *(child.shape for child in node.children)))
+        node.content = hash((node.shape, *node.text.split(), *(child.content for child in node.children)))
+        node.size = 1 + sum(child.size for child in node.children)
+
+
+def _rows(row: np.ndarray, scores: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Rows of the matching table that follow ``row``: the best total for the
+    children so far and each number of children of the other side."""
+    for score in scores:
+        row = np.append(0, np.maximum.accumulate(np.maximum(row[1:], row[:-1] + score)))
+        yield row
+
+
+def _matched(scores: list[np.ndarray], width: int) -> Iterator[tuple[int, int]]:
+    """Places of the pairs with the best total, from the back. Only some rows of
+    the table are kept; those between are worked out again."""
+    step = math.isqrt(len(scores)) + 1
+    row = np.zeros(width + 1, dtype=np.int64)
+    kept = [row]
+    for i, row in enumerate(_rows(row, scores), 1):
+        if i % step == 0:
+            kept.append(row)
+    i, j = len(scores), width
+    while kept:
+        first = step * (len(kept) - 1)
+        row = kept.pop()
+        rows = [row, *_rows(row, scores[first:i])]
+        while i > first and j:
+            here, above = rows[i - first], rows[i - first - 1]
+            if here[j] == above[j]:
+                i -= 1
+            elif here[j] == here[j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                yield i, j
+        i = min(i, first)
 
-    Child lists whose lengths multiply to more than ``limit`` are paired in
-    order from the front, which is what the matching of long lists of like
-    elements comes to.
+
+def align(a: Node, b: Node, pairs: dict[int, Node]) -> None:
+    """Simple tree matching: pair nodes of ``a`` (by number) with nodes of
+    ``b`` so that most nodes are paired, parents with parents and in order. Of
+    equally good pairings of two lists, one with most equal children is taken.
     """
+    _describe(a)
+    _describe(b)
     weights: dict[tuple[int, int], int] = {}
 
-    def kin(x: Node, y: Node) -> bool:
-        return x.tag == y.tag and x.label == y.label
-
-    def table(x: Node, y: Node) -> list[list[int]]:
-        rows = [[0] * (len(y.children) + 1)]
-        for p in x.children:
-            above, row = rows[-1], [0]
-            for j, q in enumerate(y.children):
-                best = above[j + 1] if above[j + 1] > row[j] else row[j]
-                if p.tag == q.tag and p.label == q.label:
-                    both = above[j] + weight(p, q)
-                    best = both if both > best else best
-                row.append(best)
-            rows.append(row)
-        return rows
+    def scores(x: Node, y: Node) -> list[np.ndarray]:
+        """For each child of ``x``, its weight with every child of ``y``."""
+        kinds = {q.shape: q for q in y.children}
+        number = {shape: i for i, shape in enumerate(kinds)}
+        column = np.array([number[q.shape] for q in y.children])
+        rows = {p.shape: p for p in x.children}
+        made = {shape: np.array([weight(p, q) for q in kinds.values()], dtype=np.int64)[column] for shape, p in rows.items()}
+        return [made[p.shape] for p in x.children]
 
     def weight(x: Node, y: Node) -> int:
-        if not x.children or not y.children or len(x.children) * len(y.children) > limit:
-            return 1 + min(len(x.children), len(y.children))
-        key = (x.number, y.number)
+        """Most nodes that can be paired, these two included; 0 if they differ."""
+        if x.shape == y.shape:
+            return x.size
+        if x.tag != y.tag or x.label != y.label:
+            return 0
+        if not x.children or not y.children:
+            return 1
+        key = (x.shape, y.shape)
         if key not in weights:
-            weights[key] = 1 + table(x, y)[-1][-1]
+            for row in _rows(np.zeros(len(y.children) + 1, dtype=np.int64), scores(x, y)):
+                weights[key] = 1 + int(row[-1])
         return weights[key]
 
     work = [(a, b)]
     while work:
         x, y = work.pop()
         pairs[x.number] = y
-        if len(x.children) * len(y.children) > limit:
-            work += [(p, q) for p, q in zip(x.children, y.children) if kin(p, q)]
-            continue
-        rows, i, j = table(x, y), len(x.children), len(y.children)
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
-                i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                work.append((x.children[i], y.children[j]))
+        if x.shape == y.shape:
+            work += zip(x.children, y.children)
+        elif x.children and y.children:
+            contents = np.array([q.content for q in y.children])
+            unit = len(y.children) + 1
+            exact = [unit * score + (contents == p.content) for p, score in zip(x.children, scores(x, y))]
+            work += [(x.children[i], y.children[j]) for i, j in _matched(exact, len(y.children))]

@@ -27,7 +27,6 @@ MODEL_CHARS = 20_000
 # Models up to this size in all are sent to every task.
 BROADCAST_BYTES = 32 << 20
 SALTS = 64
-ALIGN_LIMIT = 2_500
 
 # Elements without text to read.
 DROPPED = frozenset(
@@ -160,7 +159,7 @@ def _extract(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
     for page, model in zip(texts, part.column("model").to_pylist()):
         tree = html_tree.parse(page.decode("utf-8", "replace"))
         pairs: dict[int, html_tree.Node] = {}
-        html_tree.align(tree, _model(model or ""), pairs, ALIGN_LIMIT)
+        html_tree.align(tree, _model(model or ""), pairs)
         found, repeats, votes, same = [], [], [], 0
         for block in blocks(tree, pairs):
             text = _clean("".join(node.text for node in block))

@@ -268,6 +268,18 @@ def test_labels_of_elements_that_hold_the_article_drop_nothing():
     for text, want in ((page, "The long story of number {i}|goes on for {i} days"), (marked, "Short story {i}")):
         for i in (7, 8):
             tree, pairs = html_tree.parse(text.format(i=i)), {}
-            html_tree.align(tree, html_tree.parse(text.format(i=7)), pairs, wrappers.ALIGN_LIMIT)
+            html_tree.align(tree, html_tree.parse(text.format(i=7)), pairs)
             found = (" ".join("".join(node.text for node in block).split()) for block in wrappers.blocks(tree, pairs))
             assert "|".join(filter(None, found)) == want.format(i=i)
+
+
+def test_closing_lines_meet_their_twin_in_articles_of_any_length():
+    def page(n):
+        body = "".join(f"<p>Part {k} of {n}{' <b>now</b>' * (k % 3 == n % 3)}</p>" for k in range(n))
+        return html_tree.parse(f"<div>{body}<p>All rights reserved</p><p>Read {n} times</p></div>")
+
+    for n, m in ((5, 8), (8, 5), (70, 90), (300, 40), (40, 300), (900, 700)):
+        tree, model, pairs = page(n), page(m), {}
+        html_tree.align(tree, model, pairs)
+        closing = tree.children[0].children[-2].children[0]
+        assert pairs[closing.number].text == closing.text == "All rights reserved"
