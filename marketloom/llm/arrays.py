@@ -168,7 +168,11 @@ def map_texts(
 
 
 def replace_columns(
-    df: DataFrame, kernel: Callable[[pa.RecordBatch, list[bytes]], dict[str, object]], changed: str, dropped: tuple[str, ...] = ()
+    df: DataFrame,
+    kernel: Callable[[pa.RecordBatch, list[bytes]], dict[str, object]],
+    changed: str,
+    dropped: tuple[str, ...] = (),
+    text: str = "text",
 ) -> DataFrame:
     """The whole table with the columns of ``changed`` set, or added, from what
     ``kernel`` returns for them, and without those of ``dropped``."""
@@ -179,7 +183,7 @@ def replace_columns(
         made = kernel(part, texts)
         return {name: made[name] if name in new else part.column(name) for name in kinds}
 
-    return map_texts(df, run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    return map_texts(df, run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()), text)
 
 
 def text_rows(docs: DataFrame, *columns: str) -> DataFrame:

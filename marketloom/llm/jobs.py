@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketloom.llm import contamination, language, near_duplicates, packing, passages, quality, sharding, suffix_ranks, token_store, tokens, wrappers
+from marketloom.llm import contamination, language, near_duplicates, packing, passages, pieces, quality, sharding, suffix_ranks, token_store, tokens, wrappers
 from marketloom.storage import checkpointed, location
 
 
@@ -116,3 +116,17 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every crawled page."""
     return wrappers.main_text(spark.read.parquet(f"{root}/pages.parquet"), scratch(spark, "pages"))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents with a merge-type vocabulary, decode them again,
+    and return the size and checksums of both."""
+    model = pieces.default_model()
+    decoded = pieces.decode(pieces.encode(documents(spark, root), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        "agrees",
+    )
