@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text
-from marketloom.operators import panel, quality, reshape, rolling
+from marketloom.operators import moves, panel, quality, reshape, rolling
 from marketloom.plans import technicals
 from marketloom.plans.cache import snapshot_folder
 from marketloom.sources import bars as sources
@@ -180,3 +180,8 @@ def universe_intersection(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.bar_quality_report(_bars(spark, root))
+
+
+def largest_moves_by_session(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per session, the ``k`` ETFs that moved most against the previous close."""
+    return moves.largest_moves(technicals_table(spark, root), k, SPEC)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import nan_to_null, parse_date_text
+from marketloom.operators.forecasts import label_known_dates, walk_forward
 from marketloom.operators.positions import tradable_stock_positions
 from marketloom.operators.signals import predictor_signal
 from marketloom.plans import matrix as mx
+from marketloom.plans import serving
 from marketloom.plans.cache import cached_snapshot, snapshot_folder
 from marketloom.sources.bars import bar_rows, latest_snapshot_date, open_snapshot
 from marketloom.sources.tables import read_table
@@ -100,6 +102,15 @@ def feature_matrix_as_of(spark: SparkSession, root: str, as_of: str = "2024-06-3
     return mx.inference_from_full(saved, SPEC.replace(end=run_date.isoformat()))
 
 
+def serving_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per session with opening rows, ticker and feature: the value served at
+    that open, as :func:`feature_matrix_as_of` gives it, and the one that the
+    full history gives now."""
+    bars, snaps, instruments = (read_table(spark, root, t) for t in ("daily_bars", "open_snapshots", "instruments"))
+    served = serving.served_features(bar_rows(bars), snaps, instruments, LABEL_HORIZON, SPEC)
+    return serving.skew(served, inference_feature_matrix(spark, root), SPEC)
+
+
 def predictor_matrix(spark: SparkSession, root: str) -> DataFrame:
     return mx.split_xy(inference_feature_matrix(spark, root), SPEC)[0]
 
@@ -220,3 +231,13 @@ def label_regression_holdout(spark: SparkSession, root: str, holdout_from: str =
         F.avg(error).alias("bias"),
         F.corr("prediction", "label").alias("correlation"),
     )
+
+
+def walk_forward_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the inference matrix with the forecast of a model that was
+    refitted at the start of its month, beside the label that followed."""
+    full = fresh_full_matrix(spark, root)
+    # A label of date t needs the close of the session h - 1 rows later.
+    known = label_known_dates(full, LABEL_HORIZON - 1)
+    train = mx.training_from_full(full, SPEC)
+    return walk_forward(mx.inference_from_full(full, SPEC), train, known, SPEC.features, SPEC.labels[0])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, ratio, round_half_even
 from marketloom.spec import DEFAULT_SPEC, FeatureSpec
+from marketloom.storage import checkpointed
 
 
 def by_ticker() -> Window:
@@ -75,12 +76,24 @@ def dense_panel(merged: DataFrame) -> DataFrame:
     """Every ticker of ``merged`` on every calendar session; prices NULL
     where the ticker has no bar. Row count is tickers times sessions.
 
-    Each ticker row expands the calendar array in place, so the grid is
-    generated without a join or any pair beyond the output rows; it then
-    meets the bars in one equi-join on ``(ticker, date)``.
+    Each bar expands in place into its own session and those up to the
+    ticker's next bar; the first one also covers the sessions before it. The
+    grid needs no join, and only the bars themselves are shuffled.
     """
-    grid = merged.select("ticker").distinct().select("ticker", F.explode(calendar_dates(merged)).alias("date"))
-    return grid.join(merged, ["ticker", "date"], "left")
+    calendar = calendar_dates(merged)
+    placed = merged.withColumn("_at", F.array_position(calendar, F.col("date")).cast("int"))
+    before, after = F.lag("_at").over(by_ticker()), F.lead("_at").over(by_ticker())
+    spans = placed.withColumns(
+        {
+            "_from": F.when(before.isNull(), 1).otherwise(F.col("_at")),
+            "_until": F.coalesce(after, F.size(calendar) + 1),
+        }
+    )
+    days = F.explode(F.slice(calendar, F.col("_from"), F.col("_until") - F.col("_from"))).alias("_day")
+    own = F.col("_day") == F.col("date")
+    return spans.select("ticker", "date", *PRICES, days).select(
+        "ticker", F.col("_day").alias("date"), *[F.when(own, F.col(c)).alias(c) for c in PRICES]
+    )
 
 
 def change_digits(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
@@ -101,6 +114,12 @@ def pct_change_column(spec: FeatureSpec = DEFAULT_SPEC, price: str = "close") ->
     w = by_ticker()
     filled = F.last(price, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     filled_before = F.last(price, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return rounded_change(filled, filled_before, spec)
+
+
+def rounded_change(filled: Column, filled_before: Column, spec: FeatureSpec = DEFAULT_SPEC) -> Column:
+    """The percentage change between two filled prices, rounded by the
+    convention of the row's ticker."""
     growth = ratio(filled, filled_before) - F.lit(1.0)
     return F.when(
         F.col("ticker") == spec.index_ticker,
@@ -112,6 +131,12 @@ def with_pct_change(panel: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
     return panel.withColumn("CHG_PCT_1D", pct_change_column(spec))
 
 
+def with_filled(df: DataFrame) -> DataFrame:
+    """Adds ``_filled``, the last known close up to each row."""
+    filled = F.last("close", ignorenulls=True).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumn("_filled", filled)
+
+
 def unchanged_count_by_date(changes: DataFrame) -> DataFrame:
     """Per session: tickers with a change of exactly 0 against all tickers.
 
@@ -148,5 +173,6 @@ def kept_panel(bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Normalized bars to the kept panel: merge, densify, change, drop stale
     sessions. Columns: ticker, date, open, high, low, close, CHG_PCT_1D."""
     merged = merge_duplicate_bars(bars)
-    changes = with_pct_change(dense_panel(merged), spec)
+    # Saved, as both the search for stale sessions and the rest read it.
+    changes = checkpointed(with_pct_change(dense_panel(merged), spec))
     return drop_stale_dates(changes).select("ticker", "date", *PRICES, "CHG_PCT_1D")

@@ -3,7 +3,7 @@ the latest open."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import nan_to_null
@@ -81,3 +81,58 @@ def account_risk(exposures: DataFrame, changes: DataFrame, sessions: int) -> Dat
         F.col("worst.change").alias("worst_change"),
         F.col("worst.date").alias("worst_date"),
     )
+
+
+# Columns of each level of the exposure report.
+EXPOSURE_LEVELS = (("account", "ticker"), ("account", "kind"), ("account",), ("ticker",), ("kind",), ())
+
+
+def exposure_totals(exposures: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Net and gross exposure at every level of ``EXPOSURE_LEVELS``, in one
+    pass over positions already summed by account and ticker.
+
+    ``level`` tells a total from a position whose own account, ticker or kind
+    is NULL. Positions without exposure are counted as unpriced and add 0.
+    """
+    kinds = instruments.groupBy("ticker").agg(F.min("kind").alias("kind"))
+    value = nan_to_null("exposure")
+    held = exposures.groupBy("account", "ticker").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(value.isNull()).alias("unpriced"),
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("net"),
+        F.coalesce(F.sum(F.abs(value)), F.lit(0.0)).alias("gross"),
+    )
+    columns = ("account", "ticker", "kind")
+    sets = [[F.col(c) for c in level] for level in EXPOSURE_LEVELS]
+    grouped = held.join(kinds, "ticker", "left").groupingSets(sets, *columns)
+    totals = grouped.agg(F.grouping_id(*columns).alias("_left_out"), *[F.sum(c).alias(c) for c in ("positions", "unpriced", "net", "gross")])
+    # A bit for each column that the level doesn't name, the first column's highest.
+    codes = {sum((c not in level) << (2 - i) for i, c in enumerate(columns)): ",".join(level) or "all" for level in EXPOSURE_LEVELS}
+    name = F.coalesce(*[F.when(F.col("_left_out") == code, level) for code, level in codes.items()])
+    return totals.select(name.alias("level"), *columns, "positions", "unpriced", "net", "gross")
+
+
+def intraday_gain(positions: DataFrame, closes: DataFrame, minutes: DataFrame, span: tuple[int, int], length: int) -> DataFrame:
+    """Per account and minute: what its positions have gained since the
+    previous close, and how many of them can't be valued.
+
+    ``closes`` holds ``ticker, prev_close``; ``minutes`` the last price of each
+    ``ticker`` in each ``minute_ms`` that has one, from ``span[0]`` up to
+    ``span[1]`` in steps of ``length``. Positions are summed by account and
+    ticker before they meet the minutes, and prices are carried forward once
+    for each ticker.
+    """
+    shares = nan_to_null("shares")
+    held = positions.groupBy("account", "ticker").agg(
+        F.count(F.lit(1)).alias("positions"), F.count(shares).alias("known"), F.coalesce(F.sum(shares), F.lit(0.0)).alias("shares")
+    )
+    starts = F.explode(F.sequence(F.lit(span[0]), F.lit(span[1] - length), F.lit(length))).alias("minute_ms")
+    so_far = Window.partitionBy("ticker").orderBy("minute_ms").rowsBetween(Window.unboundedPreceding, 0)
+    grid = held.select("ticker").distinct().select("ticker", starts).join(minutes, ["ticker", "minute_ms"], "left")
+    filled = grid.withColumn("price", F.last("price", ignorenulls=True).over(so_far)).join(closes, "ticker", "left")
+    moves = filled.select("ticker", "minute_ms", (F.col("price") - F.col("prev_close")).alias("move"))
+    valued = held.join(moves, "ticker")
+    return valued.groupBy("account", "minute_ms").agg(
+        F.sum(F.coalesce(F.col("shares") * F.col("move"), F.lit(0.0))).alias("gain"),
+        F.sum(F.col("positions") - F.when(F.col("move").isNotNull(), F.col("known")).otherwise(0)).alias("unpriced"),
+    )

@@ -114,12 +114,13 @@ OPEN_BLOCK = (
 )
 
 
-def with_open_returns(kept: DataFrame) -> DataFrame:
+def with_open_returns(kept: DataFrame, gap: Column | None = None) -> DataFrame:
     """Adds the overnight gap, the intraday return, both divided by
-    ``STDEV_1D[t]``, and ``OPEN``. ``kept`` must carry ``STDEV_1D``."""
+    ``STDEV_1D[t]``, and ``OPEN``. ``kept`` must carry ``STDEV_1D``. ``gap``
+    gives the overnight gap where the row before isn't in the table."""
     out = kept.withColumns(
         {
-            "OPEN_TO_YDAY_CLOSE_RETURN": overnight_gap_column(),
+            "OPEN_TO_YDAY_CLOSE_RETURN": overnight_gap_column() if gap is None else gap,
             "CLOSE_TO_OPEN_RETURN": intraday_return_column(),
             "OPEN": F.col(O),
         }

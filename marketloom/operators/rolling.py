@@ -23,6 +23,9 @@ from marketloom.spec import DEFAULT_SPEC, FeatureSpec
 # Daily changes are rounded to at most this many decimals.
 CHANGE_UNIT_DIGITS = 4
 
+# Sums over the volatility window: changes, their squares, and how many.
+_CHANGE_FRAMES = ("_c_units_v", "_c_squares_v", "_c_count_v")
+
 
 def running(c: Column) -> Column:
     """Sum of ``c`` over the ticker's rows up to this one (0 when none)."""
@@ -80,6 +83,23 @@ def volatility_from_frames(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
     return F.when(F.col("_c_count_v") == n, deviation / F.lit(100.0))
 
 
+def with_last_changes(kept: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, change: str = "CHG_PCT_1D") -> DataFrame:
+    """Adds what the row after this one needs for its volatility: sums over the
+    last ``vol_window - 1`` changes."""
+    shorter = spec.replace(vol_window=spec.vol_window - 1)
+    framed = kept.withColumns(_running_columns(spec, "close", change)).withColumns(_framed_columns(shorter))
+    return framed.select(*kept.columns, *_CHANGE_FRAMES)
+
+
+def next_volatility(rows: DataFrame, change: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Replaces the sums of :func:`with_last_changes` by ``STDEV_1D`` of one
+    more row, whose change is ``change``."""
+    units = F.rint(F.col(change) * F.lit(10.0**CHANGE_UNIT_DIGITS)).cast("decimal(19,0)")
+    own = dict(zip(_CHANGE_FRAMES, (units, F.try_multiply(units, units), F.col(change).isNotNull().cast("bigint"))))
+    whole = rows.withColumns({c: F.col(c) + F.coalesce(own[c], F.lit(0)) for c in _CHANGE_FRAMES})
+    return whole.withColumn("STDEV_1D", volatility_from_frames(spec)).drop(*_CHANGE_FRAMES)
+
+
 def with_technicals(kept: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, price: str = "close", change: str = "CHG_PCT_1D") -> DataFrame:
     """Adds ``PX_LAST``, every moving average and ``STDEV_1D``: one running
     window layer, one offset layer on the same ticker ordering (so no extra

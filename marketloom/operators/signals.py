@@ -39,5 +39,5 @@ def predictor_signal(matrix: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Dat
         F.sum("y").alias("y"),
     )
     spread = lambda a, b: F.col("pairs") * F.col(a + b) - F.col(a) * F.col(b)
-    correlation = F.try_divide(spread("x", "y"), F.sqrt(spread("x", "x")) * F.sqrt(spread("y", "y")))
+    correlation = F.try_divide(spread("x", "y"), F.sqrt(spread("x", "x") * spread("y", "y")))
     return sums.select(*GROUP, "pairs", correlation.alias("rank_correlation"))

@@ -33,13 +33,14 @@ from marketloom.operators.panel import (
     dense_panel,
     per_session,
     stale_dates,
+    with_filled,
     with_pct_change,
 )
 from marketloom.operators.rolling import with_technicals
 from marketloom.plans.maintained import PartialBarTable
 from marketloom.plans.technicals import technical_columns
 from marketloom.spec import DEFAULT_SPEC, FeatureSpec
-from marketloom.storage import complete_version, list_dirs, save_version
+from marketloom.storage import checkpointed, complete_version, list_dirs, save_version
 
 EARLIEST = "0001-01-01"
 
@@ -49,17 +50,11 @@ LOOKBACK_DAYS_PER_SESSION = 3
 
 
 def flag_stale(changes: DataFrame) -> DataFrame:
+    changes = checkpointed(changes)
     stale = per_session(stale_dates(changes).select("date", F.lit(True).alias("_stale")))
     return changes.join(stale, "date", "left").withColumn("_stale", F.coalesce("_stale", F.lit(False)))
 
 
-def with_filled(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "_filled",
-        F.last("close", ignorenulls=True).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0)),
-    )
-
-
 def segment_rows(dense_flagged: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Rolling technicals over the kept rows; stale rows kept with NULLs."""
     kept = with_technicals(dense_flagged.where(~F.col("_stale")), spec)

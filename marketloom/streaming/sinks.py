@@ -74,6 +74,12 @@ def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None
     )
 
 
+def write_part(rows: DataFrame, folder: str, batch_id: int, parts: str = PARTS) -> None:
+    """Keep ``rows`` as what micro-batch ``batch_id`` adds to ``folder``. They
+    count once the checkpoint has committed the batch."""
+    rows.write.mode("errorifexists").parquet(new_version(f"{folder}/{parts}/batch={batch_id:012d}"))
+
+
 def append_partials(
     stream: DataFrame,
     folder: str,
@@ -82,23 +88,22 @@ def append_partials(
     schema: str | None = None,
     compact_after: int = COMPACT_AFTER,
 ) -> None:
-    """Drain ``stream``, writing ``partial(batch)`` of each micro-batch.
-
-    With ``combine``, which merges partials of the same key into one of the
-    same ``schema``, batches are folded into one base table whenever
-    ``compact_after`` of them have gathered since the last time.
-    """
+    """Drain ``stream``, writing ``partial(batch)`` of each micro-batch, and
+    fold the partials when ``combine`` is given."""
+    drain(stream, folder, lambda batch, batch_id: write_part(partial(batch), folder, batch_id))
+    if combine is not None:
+        fold_partials(stream.sparkSession, folder, combine, schema, compact_after)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = new_version(f"{folder}/{PARTS}/batch={batch_id:012d}")
-        partial(batch).write.mode("errorifexists").parquet(target)
 
-    drain(stream, folder, write_batch)
-    if combine is not None:
-        spark = stream.sparkSession
-        last = committed_batches(spark, folder)
-        if last - newest_base(spark, folder)[0] >= compact_after:
-            save_version(combine(read_partials(spark, folder, schema)), f"{folder}/{BASE}/upto={last:012d}")
+def fold_partials(
+    spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], schema: str, compact_after: int = COMPACT_AFTER
+) -> None:
+    """Fold the partials into one base table if ``compact_after`` batches have
+    gathered since the last time. ``combine`` merges partials of the same key
+    into one of the same ``schema``."""
+    last = committed_batches(spark, folder)
+    if last - newest_base(spark, folder)[0] >= compact_after:
+        save_version(combine(read_partials(spark, folder, schema)), f"{folder}/{BASE}/upto={last:012d}")
 
 
 def newest_base(spark: SparkSession, folder: str) -> tuple[int, str | None]:
@@ -122,15 +127,16 @@ def committed_batches(spark: SparkSession, folder: str) -> int:
     return max(ids, default=-1)
 
 
-def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The newest base and one complete attempt of every batch committed since."""
+def read_partials(spark: SparkSession, folder: str, schema: str, parts: str = PARTS) -> DataFrame:
+    """The newest base and one complete attempt of every batch committed since.
+    ``parts`` may name another table written beside the partials."""
     last = committed_batches(spark, folder)
-    folded, base = newest_base(spark, folder)
+    folded, base = newest_base(spark, folder) if parts == PARTS else (-1, None)
     paths = [base] if base else []
-    for name in list_dirs(spark, f"{folder}/{PARTS}"):
+    for name in list_dirs(spark, f"{folder}/{parts}"):
         if not name.startswith("batch=") or not folded < int(name.split("=", 1)[1]) <= last:
             continue
-        version = complete_version(spark, f"{folder}/{PARTS}/{name}")
+        version = complete_version(spark, f"{folder}/{parts}/{name}")
         if version is not None and is_complete(spark, version):
             paths.append(version)
     if not paths:

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import midnight_plus_millis, price_key
+from marketloom.functions.columns import PRICE_SCALE_DIGITS, midnight_plus_millis, price_key
+from marketloom.functions.joins import meet
 
 # Regular trading session in milliseconds since midnight: [09:30, 16:00).
 SESSION_OPEN_MS = (9 * 60 + 30) * 60 * 1000
@@ -36,12 +37,18 @@ def unpack_updates(messages: DataFrame) -> DataFrame:
     return updates.select("msg_id", "session_date", F.inline("rows"))
 
 
+def decoded(sym: str) -> Column:
+    """Text of a symbol's UTF-8 bytes. Malformed bytes become replacement
+    characters, so one bad symbol never stops a stream."""
+    return F.make_valid_utf8(F.col(sym).cast("string"))
+
+
 def stamp_ticks(ticks: DataFrame, sym: str = "sym") -> DataFrame:
     """``(ts, ticker, price)``: session midnight plus the time of day, the
     symbol decoded from UTF-8 bytes when it arrives as bytes."""
     symbol = F.col(sym)
     if dict(ticks.dtypes).get(sym) == "binary":
-        symbol = F.decode(symbol, "UTF-8")
+        symbol = decoded(sym)
     return ticks.select(
         midnight_plus_millis("session_date", "timestamp").alias("ts"),
         symbol.alias("ticker"),
@@ -55,7 +62,7 @@ def message_ticks(messages: DataFrame) -> DataFrame:
     return unpacked.select(
         "session_date",
         midnight_plus_millis("session_date", "timestamp").alias("ts"),
-        F.decode("sym", "UTF-8").alias("ticker"),
+        decoded("sym").alias("ticker"),
         "price",
         "msg_id",
         "timestamp",
@@ -76,34 +83,9 @@ def trade_subscriptions(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-# Subscription pairs broadcast at most: about 10 MB of short names, small
-# enough to ship to every executor of a large cluster.
-BROADCAST_PAIRS_LIMIT = 250_000
-
-
-def route(
-    ticks: DataFrame, pairs: DataFrame, broadcast_limit: int = BROADCAST_PAIRS_LIMIT, salt_buckets: int = 16
-) -> DataFrame:
-    """Each tick once per subscriber listing its ticker.
-
-    The subscription pairs are counted first (a small static table): up to
-    ``broadcast_limit`` rows they are broadcast, so a hot symbol is matched
-    in place on every partition. Beyond that, a shuffle join is salted: each
-    tick takes a bucket from a hash of its own fields (stable across task
-    retries) and the pairs are replicated into every bucket, so one symbol's
-    ticks spread over ``salt_buckets`` tasks.
-    """
-    if pairs.count() <= broadcast_limit:
-        return ticks.join(F.broadcast(pairs), "ticker")
-    salted_pairs = pairs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in ticks.columns]), F.lit(salt_buckets))
-    return ticks.withColumn("_salt", bucket).join(salted_pairs, ["ticker", "_salt"]).drop("_salt")
-
-
-def fan_out(messages: DataFrame, subscriptions: DataFrame, **route_options) -> DataFrame:
+def fan_out(messages: DataFrame, subscriptions: DataFrame, **join_options) -> DataFrame:
     """``(subscriber, ts, ticker, price, session_date)`` for every delivered tick."""
-    ticks = message_ticks(messages)
-    routed = route(ticks, trade_subscriptions(subscriptions), **route_options)
+    routed = meet(message_ticks(messages), trade_subscriptions(subscriptions), ["ticker"], **join_options)
     return routed.select("subscriber", "ts", "ticker", "price", "session_date")
 
 
@@ -283,3 +265,84 @@ def reconcile_with_vendor_bars(tick_bars: DataFrame, vendor_bars: DataFrame) ->
         (F.try_divide(F.col("open"), F.col("vendor_open")) - F.lit(1.0)).alias("open_gap"),
         F.coalesce("known", F.lit(False)).alias("has_vendor_bar"),
     )
+
+
+# ---- prices within a time range -----------------------------------------
+
+DEVIATION_WINDOW_MS = 5 * MINUTE_MS
+# Ticks of a symbol that one task handles span this much time.
+SLICE_MS = 30 * MINUTE_MS
+DAY_MS = 24 * HOUR_MS
+
+
+def rolling_deviation(ticks: DataFrame, window_ms: int = DEVIATION_WINDOW_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """At every priced tick: how many ticks of its symbol fall into the
+    ``window_ms`` up to it, both ends included, and their sample deviation.
+
+    A symbol's time is cut into slices, each a group of its own that also gets
+    the ticks shortly before it, so a busy symbol spreads over many tasks. A
+    range is the difference of two running sums, whatever its number of ticks.
+    The sums are over whole units of price, so equal prices give exactly 0. A
+    price too large for that (over 9e12) gives a NULL deviation.
+    """
+    units = F.expr(f"try_cast(rint(price * 1e{PRICE_SCALE_DIGITS}) as decimal(19,0))")
+    time = F.unix_date("session_date").cast("bigint") * DAY_MS + F.col("timestamp")
+    timed = priced(ticks).select("sym", "price", "session_date", "timestamp", time.alias("_ms"), units.alias("_units"))
+    own = F.floor(F.col("_ms") / slice_ms).cast("bigint")
+    last = F.floor((F.col("_ms") + window_ms) / slice_ms).cast("bigint")
+    sliced = timed.withColumn("_slice", F.explode(F.sequence(own, last)))
+
+    so_far = Window.partitionBy("sym", "_slice").orderBy("_ms")
+    measures = {
+        "ticks": F.lit(1),
+        "_sum": F.col("_units"),
+        "_squares": F.try_multiply("_units", "_units").cast("decimal(38,0)"),
+        "_known": F.col("_units").isNotNull().cast("int"),
+    }
+    upto = so_far.rangeBetween(Window.unboundedPreceding, 0)
+    before = so_far.rangeBetween(Window.unboundedPreceding, -window_ms - 1)
+    framed = sliced.withColumns(
+        {name: F.sum(c).over(upto) - F.coalesce(F.sum(c).over(before), F.lit(0)) for name, c in measures.items()}
+    )
+    n = F.col("ticks")
+    total = F.col("_sum").cast("decimal(25,0)")
+    spread = F.try_subtract(F.try_multiply(n, F.col("_squares")), F.try_multiply(total, total)).cast("double")
+    deviation = F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1))) / 10.0**PRICE_SCALE_DIGITS
+    return framed.where(F.col("_slice") == own).select(
+        "sym",
+        midnight_plus_millis("session_date", "timestamp").alias("ts"),
+        "price",
+        n.cast("bigint").alias("ticks"),
+        F.when((n > 1) & (F.col("_known") == n), deviation).alias("deviation"),
+    )
+
+
+# ---- quantiles ----------------------------------------------------------
+
+QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+# Values a sketch keeps: a rank error well below 0.5 percent.
+SKETCH_SIZE = 2048
+
+
+def quantile_partials(ticks: DataFrame) -> DataFrame:
+    """Per session and symbol: priced ticks and a mergeable quantile sketch."""
+    return priced(ticks).groupBy("session_date", "sym").agg(
+        F.count(F.lit(1)).alias("tick_count"),
+        F.kll_sketch_agg_double(F.col("price") + F.lit(0.0), SKETCH_SIZE).alias("sketch"),
+    )
+
+
+def combine_quantiles(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("session_date", "sym").agg(
+        F.sum("tick_count").alias("tick_count"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
+
+
+def price_quantiles(partials: DataFrame) -> DataFrame:
+    found = combine_quantiles(partials)
+    return found.select(
+        "session_date",
+        "sym",
+        "tick_count",
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()],
+    )

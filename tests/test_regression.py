@@ -24,7 +24,9 @@ def test_holdout_matches_brute_force(spark, sf001):
     train = matrix.training_feature_matrix(spark, sf001).toPandas()
     cut = np.datetime64(matrix.HOLDOUT_FROM)
     dates = train["date"].astype("datetime64[ns]")
-    fit_rows, held = train[dates < cut], train[dates >= cut]
+    # Labels of the last five sessions before the cut look past it.
+    last = sorted(dates[dates < cut].unique())[-5]
+    fit_rows, held = train[dates < last], train[dates >= cut]
     assert len(fit_rows) > 100 and len(held) > 100
     x = np.column_stack([np.ones(len(fit_rows)), fit_rows[list(spec.features)].to_numpy(float)])
     coef, *_ = np.linalg.lstsq(x, fit_rows[spec.labels[0]].to_numpy(float), rcond=None)
