@@ -186,6 +186,33 @@ def replace_columns(
     return map_texts(df, run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()), text)
 
 
+def map_groups(df: DataFrame, key: str, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``kernel`` to the rows of each ``key`` together; a table may hold
+    several keys. Groups are dealt and sorted by Spark, and a task holds no more
+    than one Arrow batch and the group that it cuts."""
+    types = df.sparkSession.createDataFrame([], schema).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        out, held = to_arrow_schema(types), []
+        for batch in batches:
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            if held and len(keys) and held[-1].column(key)[-1].as_py() != keys[0]:
+                starts = np.append(0, starts)
+            if len(starts):
+                whole = pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
+                yield from kernel(whole).cast(out).to_batches()
+                held = []
+            held.append(batch.slice(starts[-1] if len(starts) else 0))
+        held = [batch for batch in held if batch.num_rows]
+        if held:
+            yield from kernel(pa.Table.from_batches(held)).cast(out).to_batches()
+
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def text_rows(docs: DataFrame, *columns: str) -> DataFrame:
     """The id, the text as UTF-8 bytes and any further columns."""
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), *columns)

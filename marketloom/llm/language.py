@@ -31,7 +31,7 @@ _SPACE = 32
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """Lower-case letter for each code point; a space for what is no letter."""
+    """Lower-case letter or mark for each code point; a space for others."""
     table = np.full(0x110000, _SPACE, dtype=np.uint32)
     for code in range(0x110000):
         char = chr(code)
@@ -41,6 +41,12 @@ def _letters() -> np.ndarray:
     return table
 
 
+@functools.cache
+def _marks() -> np.ndarray:
+    """Whether each code point goes with a letter but is none itself."""
+    return np.array([unicodedata.category(chr(code))[0] == "M" for code in range(0x110000)])
+
+
 def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bucket of every n-gram, its text, and whether each text has a
     letter. Runs of other characters count as one space."""
@@ -52,7 +58,8 @@ def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.flatnonzero(keep)
     codes = codes[place]
     text_of = np.minimum(np.searchsorted(ends, place, side="left"), len(texts) - 1)
-    has_letter = np.bincount(text_of[codes != _SPACE], minlength=len(texts)) > 0
+    letter = (codes != _SPACE) & ~_marks()[codes]
+    has_letter = np.bincount(text_of[letter], minlength=len(texts)) > 0
     grams, owners = [], []
     for n in SIZES:
         if len(codes) < n:

@@ -10,18 +10,22 @@ A group of thousands of similar documents never becomes thousands squared
 pairs: in each round a document meets one other document of a band it shares,
 and bands whose documents are all connected already are done. What is left
 after those rounds are families of texts that are similar but not all linked.
-Their sets are compared in blocks by matrix products, which yield a few links
-per block and never a table of pairs; a large family is cut into many blocks.
+There, each document outside the family's largest component is compared with
+all others, in blocks and by matrix products, which yield a few links per block
+and never a table of pairs. The members of the largest component don't meet
+each other again: where most of a family is linked, the work grows with its size
+and not with its square.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketloom.llm import arrays
 from marketloom.llm.components import components
@@ -34,8 +38,8 @@ MAX_MISSED = 1 / 220_000
 # Most coordinates of a signature.
 COORDINATES = 156
 MEETING_ROUNDS = 2
-# Members of a family on one side of a block.
-BLOCK_DOCS = 500
+# Members of a family on one side of a block, and the bytes of their texts.
+BLOCK_DOCS, BLOCK_BYTES = 1000, 4 << 20
 # Shingles whose coordinates are worked out together, to stay in cache.
 _CHUNK = 1 << 14
 
@@ -177,21 +181,47 @@ def _link_blocks(table: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"u": u, "v": v})
 
 
+def _blocks(guests: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``rep`` and ``block``: blocks in which every two documents meet that
+    share a band, directly or through others, and aren't connected yet.
+
+    ``guests`` holds documents (``rep``) of bands whose documents belong to
+    several components (``component``), ``sizes`` the bytes of each text.
+    """
+    families = components(guests.select(F.col("rep").alias("u"), F.col("host.rep").alias("v")))
+    families = families.select(F.col("node").alias("rep"), F.col("component").alias("family"))
+    members = guests.select("rep", "component").distinct().join(families, "rep").join(sizes, "rep")
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("docs"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("docs", "bytes", "component"))
+    totals = parts.groupBy("family").agg(largest.alias("main"), F.sum("docs").alias("docs"), F.sum("bytes").alias("bytes"))
+
+    def cuts(docs: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(docs / BLOCK_DOCS), F.ceil(size / BLOCK_BYTES), F.lit(1))
+
+    rest = [F.col(c) - F.col(f"main.{c}") for c in ("docs", "bytes")]
+    totals = totals.select(
+        "family", F.col("main.component").alias("main"), cuts(F.col("docs"), F.col("bytes")).alias("sides"), cuts(*rest).alias("groups")
+    )
+    placed = members.drop("bytes").join(totals, "family").withColumns(
+        {"side": F.pmod(F.xxhash64("rep"), "sides"), "group": F.pmod(F.xxhash64("rep", F.lit(1)), "groups")}
+    )
+
+    def spread(n: str, place: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), place)
+
+    # On its own side a document meets every group; outside the main component
+    # it also is in a group, which meets every side.
+    met = spread("groups", lambda group: F.xxhash64("family", group, "side"))
+    own = spread("sides", lambda side: F.xxhash64("family", "group", side))
+    every = F.when(F.col("component") == F.col("main"), met).otherwise(F.array_union(met, own))
+    return placed.select("rep", F.explode(every).alias("block"))
+
+
 def _compare_families(guests: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """Links among documents that share bands, directly or through others."""
-    families = components(guests.select(F.col("rep").alias("u"), F.col("host.rep").alias("v")))
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("sides"))
-    side = F.pmod(F.xxhash64("node"), F.col("sides"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("other")
-    members = families.join(sizes, "component").select("component", F.col("node").alias("rep"), side.alias("side"), other)
-    block = F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other"))
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = members.select("rep", block.alias("block")).withColumn("bucket", F.pmod("block", F.lit(buckets)))
-
-    def link(table: pa.Table) -> pa.Table:
-        return _link_blocks(table, min_percent)
-
-    return dealt.join(texts, "rep").groupBy("bucket").applyInArrow(link, "u long, v long")
+    dealt = _blocks(guests, texts.select("rep", F.octet_length("text").alias("bytes")))
+    link = functools.partial(_link_blocks, min_percent=min_percent)
+    return arrays.map_groups(dealt.join(texts, "rep"), "block", link, "u long, v long")
 
 
 def _links(entries: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from marketloom.llm import arrays, tokens
+from marketloom.storage import checkpointed
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -102,6 +103,15 @@ def pack(pieces: DataFrame, n_docs: int, size: int = SEQUENCE_TOKENS, group_docs
     return grouped.groupBy("packing_group").applyInPandas(place_group, schema)
 
 
+def pack_with_ids(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Every piece of every document with its ids and its place. Only lengths
+    take part in the packing; the ids are joined to the places afterwards."""
+    pieces = checkpointed(token_pieces(docs, tokenizer, size))
+    n_docs = pieces.where("piece = 0").count()
+    places = pack(pieces.select("doc_id", "piece", "length"), n_docs, size).drop("length")
+    return pieces.join(places, ["doc_id", "piece"])
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence with its ids in order, ready for training."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -52,7 +52,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
     def report(part: pa.RecordBatch, texts: list[bytes]) -> dict[str, object]:
         words = arrays.split_words(texts)
         raw = words.buffer.tobytes()
-        runs = zip(*[part.column(c).to_pylist() for c in ("starts", "counts")])
+        runs = zip(*[part.column(c).to_pylist() for c in (repeats.STARTS, repeats.COUNTS)])
         n_removed, digests = [], []
         for (a, b), (starts, counts) in zip(zip(words.bounds, words.bounds[1:]), runs):
             gone = repeats.covered(b - a, MIN_WORDS, starts, counts)

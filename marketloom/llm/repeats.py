@@ -14,6 +14,10 @@ thinned out without losing any:
    is dealt out as text and searched window by window. The search is given by
    the caller.
 
+Copies that a task finds among its own texts are settled there, and only one of
+them is dealt by its anchor. So a passage that stands in a large share of all
+documents sends a row for each batch of text, not for each document.
+
 An anchor with very many different surroundings would make one large group.
 Its windows are dealt out one by one instead, by their own hash.
 """
@@ -35,7 +39,10 @@ BATCH_BYTES = 1 << 24
 # Different surroundings of an anchor beyond which its windows are dealt singly.
 CROWDED = 20_000
 
-_RUN = np.dtype([("anchor", "<u8"), ("name", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
+_RUN = np.dtype([("anchor", "<u8"), ("name", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i2"), ("state", "<i2")])
+# States of a run: to be compared; known to repeat, but to be compared for the
+# sake of others; settled as repeated.
+_OPEN, _COPIED, _SETTLED = range(3)
 SPAN = "doc_id long, start int, n int"
 
 
@@ -101,8 +108,8 @@ def _runs(found: Symbols, spec: Windows) -> tuple[np.ndarray, ...]:
     return grams[start + offset], name, start, n, text, names
 
 
-def _thin(rows: np.ndarray, spec: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort runs; say which are the first of their text and which follow one."""
+def _thin(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted runs, and which are the first of their text and of their anchor."""
     rows = rows[np.lexsort((rows["start"], rows["doc"], rows["name"], rows["anchor"]))]
     first = arrays.run_starts(rows["anchor"], rows["name"])
     return rows, first, arrays.run_starts(rows["anchor"])
@@ -128,8 +135,13 @@ def _anchored(docs: DataFrame, spec: Windows, buckets: int) -> DataFrame:
         yield from send(held)
 
     def send(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        rows = np.concatenate(held) if held else np.empty(0, dtype=_RUN)
-        bucket = (rows["anchor"] % np.uint64(buckets)).astype(np.int64)
+        rows, first, _ = _thin(np.concatenate(held) if held else np.empty(0, dtype=_RUN))
+        rows["state"] = np.where(first, _OPEN, _SETTLED)
+        if not spec.spare_first:
+            rows["state"][first & np.append(~first[1:], False)] = _COPIED
+        # Settled runs needn't meet any other.
+        key = np.where(first, rows["anchor"], arrays.mix(rows["doc"].view(np.uint64)))
+        bucket = (key % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         packed = [(b, rows[order[edges[b] : edges[b + 1]]].tobytes()) for b in range(buckets) if edges[b] < edges[b + 1]]
@@ -146,11 +158,14 @@ def _settle(packed: DataFrame, spec: Windows) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         rows = np.concatenate([np.frombuffer(r, dtype=_RUN) for r in table.column("runs").to_pylist()])
-        rows, first, new_anchor = _thin(rows, spec)
+        settled = rows[rows["state"] == _SETTLED]
+        rows, first, new_anchor = _thin(rows[rows["state"] != _SETTLED])
         texts = np.bincount(np.cumsum(new_anchor) - 1, weights=first)[np.cumsum(new_anchor) - 1]
         copies = np.bincount(np.cumsum(first) - 1)[np.cumsum(first) - 1]
-        repeats = ~first if spec.spare_first else copies > 1
+        repeats = ~first if spec.spare_first else (copies > 1) | (rows["state"] == _COPIED)
         search = first & (texts > 1)
+        rows, texts = np.concatenate((rows, settled)), np.append(texts, np.zeros(len(settled)))
+        repeats, search = np.append(repeats, np.ones(len(settled), bool)), np.append(search, np.zeros(len(settled), bool))
         parts = []
         for chosen, searched in ((repeats & ~search, False), (search, True)):
             picked = rows[chosen]
@@ -159,7 +174,7 @@ def _settle(packed: DataFrame, spec: Windows) -> DataFrame:
                     {
                         "doc_id": picked["doc"],
                         "start": picked["start"],
-                        "n": picked["n"],
+                        "n": picked["n"].astype(np.int32),
                         "anchor": pa.array(picked["anchor"].view(np.int64), mask=np.full(len(picked), not searched)),
                         "crowded": texts[chosen] > CROWDED,
                         "repeats": repeats[chosen],
@@ -212,12 +227,16 @@ def repeated_spans(docs: DataFrame, spec: Windows, search: Callable[[pa.Table],
     return whole.union(segments.groupBy("bucket").applyInArrow(search, SPAN))
 
 
+# Columns beside a document that hold its repeated runs.
+STARTS, COUNTS = "_run_starts", "_run_counts"
+
+
 def collect_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document with its text and the lists ``starts`` and ``counts`` of
-    its repeated runs (NULL if it has none)."""
+    """Every document with the lists ``STARTS`` and ``COUNTS`` of its repeated
+    runs (NULL if it has none)."""
     pairs = F.collect_list(F.struct("start", "n"))
     lists = spans.groupBy("doc_id").agg(pairs.alias("runs"))
-    lists = lists.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts"))
+    lists = lists.select("doc_id", F.col("runs.start").alias(STARTS), F.col("runs.n").alias(COUNTS))
     return docs.join(lists, "doc_id", "left")
 
 

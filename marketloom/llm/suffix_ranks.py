@@ -70,7 +70,7 @@ def spans(docs: DataFrame) -> DataFrame:
 
 
 def _cut_points(part: pa.RecordBatch, i: int, text: bytes) -> np.ndarray:
-    runs = [part.column(c)[i].as_py() for c in ("starts", "counts")]
+    runs = [part.column(c)[i].as_py() for c in (repeats.STARTS, repeats.COUNTS)]
     return repeats.covered(len(text), MIN_BYTES, *runs)
 
 
@@ -113,4 +113,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(text.decode() if part.column("text")[i].is_valid else None)
         return {"text": out}
 
-    return arrays.replace_columns(spans(docs), cut, "text string", dropped=("starts", "counts"))
+    return arrays.replace_columns(spans(docs), cut, "text string", dropped=(repeats.STARTS, repeats.COUNTS))

@@ -97,34 +97,44 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_
     vocabulary = spark.createDataFrame([(int(i), rank) for rank, i in enumerate(ids)], "id long, rank long")
     vocabulary.coalesce(1).write.parquet(f"{folder}/vocabulary")
 
+    # Documents are dealt by ranges of their ids, each about as many.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = encoded.select(F.col("doc_id").cast("double")).approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.frombuffer(ids, dtype="<u4") for ids in batch.column("ids").to_pylist()]
             coded = [encode_ranks(rank_of[row]) for row in rows]
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array(np.searchsorted(edges, arrays.long_ids(batch).astype(float)), pa.int32()),
                     batch.column("doc_id"),
                     pa.array([len(row) for row in rows], pa.int64()),
                     pa.array([control for control, _ in coded], pa.binary()),
                     pa.array([data for _, data in coded], pa.binary()),
                 ],
-                names=["doc_id", "n_tokens", "control", "data"],
+                names=["part", "doc_id", "n_tokens", "control", "data"],
             )
 
-    coded = encoded.mapInArrow(code, _CODED)
-
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+        last, before = -1, 0
         for batch in batches:
-            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-            yield batch.append_column("before", pa.array(ends - batch.column("n_tokens").to_numpy()))
-            before = int(ends[-1]) if len(ends) else before
-
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    numbered = ordered.mapInArrow(number, f"{_CODED}, before long")
-    numbered.select(F.spark_partition_id().alias("part"), "*").write.option("compression", "zstd").parquet(
-        f"{folder}/documents"
-    )
+            part, n = (batch.column(c).to_numpy().astype(np.int64) for c in ("part", "n_tokens"))
+            starts = np.cumsum(n) - n
+            first = np.flatnonzero(arrays.run_starts(part))
+            # What each part of the batch has behind it already.
+            behind = starts[first]
+            if len(part) and part[0] == last:
+                behind[0] = -before
+            starts -= np.repeat(behind, np.diff(np.append(first, len(part))))
+            yield batch.append_column("before", pa.array(starts))
+            if len(part):
+                last, before = part[-1], int(starts[-1] + n[-1])
+
+    coded = encoded.mapInArrow(code, f"part int, {_CODED}")
+    ordered = coded.repartition("part").sortWithinPartitions("part", "doc_id")
+    numbered = ordered.mapInArrow(number, f"part int, {_CODED}, before long")
+    numbered.write.option("compression", "zstd").parquet(f"{folder}/documents")
     return folder
 
 

@@ -4,8 +4,8 @@ Natural text repeats its words, so each worker keeps the ids of the words it
 has met, under their 64-bit hashes, and asks the tokenizer only for new ones.
 Texts are cut before single spaces, where a byte-level tokenizer always cuts
 too; a text with white space on both sides of a space is encoded in one piece,
-since its runs of spaces form tokens of their own. The ids equal those of the
-whole text.
+since its runs of spaces form tokens of their own, and so is one that holds the
+name of a special token. The ids equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ CACHED_WORDS = 1 << 21
 # New words are kept apart until there are so many, then sorted in.
 NEW_WORDS = 1 << 17
 
-_INNER_SPACE = re.compile(r"\s \s")
-
-
 class _Known:
     """Ids of words by hash: one sorted array and one flat array of ids."""
 
@@ -57,8 +54,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # Names of special tokens that occur in a text are ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._in_one_piece = re.compile("|".join([r"\s \s", *special]))
         self._old, self._new = _nothing(), _nothing()
 
     def whole(self, text: str) -> bytes:
@@ -81,7 +78,7 @@ class Encoder:
             return []
         self._tidy()
         decoded = [text.decode("utf-8", "replace") for text in texts]
-        apart = {i: self.whole(text) for i, text in enumerate(decoded) if _INNER_SPACE.search(text)}
+        apart = {i: self.whole(text) for i, text in enumerate(decoded) if self._in_one_piece.search(text)}
         joined = b" ".join([b"" if i in apart else text for i, text in enumerate(texts)]) + b" "
         buffer = np.frombuffer(joined, dtype=np.uint8)
         ends = np.flatnonzero(buffer == 32)
