@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before kept and is written as a
-Parquet table before the next one reads it, so a long run can be resumed and no
-stage is worked out twice. All stages but the last return the columns of
-``documents``.
+Parquet table before the next one reads it, so no stage is worked out twice, and
+a run that was stopped can go on from its folder. All stages but the last return
+the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketloom.llm import contamination, jobs, language, near_duplicates, packing, suffix_ranks, tokens
+from marketloom.storage import complete_version, save_version
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Documents packed by one task, ids included.
-GROUP_DOCS = 10_000
 # Documents are near-duplicates if they share this much of their shingles.
 DUPLICATE_PERCENT = 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing ``lang``
-    values with the prediction."""
+    values with the prediction. Without any label to learn from, all texts that
+    have a letter stay as they are."""
     docs = docs.select(*COLUMNS)
-    found = language.predict(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = language.predict(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -48,8 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, placed in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(docs, tokens.default_tokenizer())
-    return packing.pack(pieces, docs.count(), group_docs=GROUP_DOCS)
+    return packing.pack_with_ids(docs, tokens.default_tokenizer())
 
 
 STAGES = [
@@ -61,11 +63,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Each stage is written below ``folder``, by default a new one. Stages that
+    an earlier run has finished there are read and not worked out again.
+    """
     docs = jobs.documents(spark, sf_dir)
-    folder = jobs.scratch(spark, "pipeline")
+    folder = folder or jobs.scratch(spark, "pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        done = complete_version(spark, f"{folder}/{name}")
+        docs = spark.read.parquet(done or save_version(stage(spark, docs, sf_dir), f"{folder}/{name}"))
     return docs
