@@ -10,8 +10,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+# A quoted value may hold markup up to some length; with quotes that don't match,
+# a tag ends at the next ">". So no search goes far beyond the tag it finds.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S
+    r"""<!--.*?(?:-->|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"<>]*+"|'[^'<>]*+'|"[^"]{0,1000}+"|'[^']{0,1000}+')*+)>
+    |<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>
+    |<[!?/][^>]*+>""",
+    re.S | re.X,
 )
 _LABEL = re.compile(r"(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I | re.S)
 
@@ -51,6 +57,8 @@ def parse(page: str) -> Node:
     root.tag = "#page"
     stack, at, count = [root], 0, 0
     lower = None
+    # No tag ends after this place.
+    last = page.rfind(">") + 1
 
     def text(a: int, b: int) -> None:
         nonlocal count
@@ -59,15 +67,19 @@ def parse(page: str) -> Node:
             stack[-1].children.append(Node("", text=html.unescape(page[a:b]), number=count))
 
     while True:
-        found = _TAG.search(page, at)
+        found = _TAG.search(page, at, last)
         if not found:
             break
         text(at, found.start())
         at = found.end()
-        tag = (found[2] or "").lower()
+        tag = (found[2] or found[5] or "").lower()
+        attributes = found[3] or found[6] or ""
         if not tag:
+            # The rest of the page belongs to a comment that isn't closed.
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                return root
             continue
-        if found[1]:
+        if found[1] or found[4]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
@@ -88,14 +100,14 @@ def parse(page: str) -> Node:
                 if stack[depth].tag in _SCOPES:
                     break
         count += 1
-        label = " ".join(a or b or c for a, b, c in _LABEL.findall(found[3])).lower() if found[3] else ""
+        label = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower() if attributes else ""
         node = Node(tag, label, number=count)
         stack[-1].children.append(node)
         if tag in RAW:
             lower = lower or page.lower()
             end = lower.find(f"</{tag}", at) if len(lower) == len(page) else page.find(f"</{tag}", at)
             at = len(page) if end < 0 else end
-        elif tag not in VOID and not found[3].endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
     text(at, len(page))
     return root

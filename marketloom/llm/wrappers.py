@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from marketloom.llm import arrays, html_tree
 from marketloom.storage import checkpointed
 
-# A text is template if this share of the pages repeats it, out of enough.
-TEMPLATE_PERCENT, TEMPLATE_PAGES = 80, 10
+# A text is template if this share of the pages repeats it. One page can't tell.
+TEMPLATE_PERCENT, TEMPLATE_PAGES = 80, 2
 # Models are picked among pages up to this size where a host has any.
 MODEL_CHARS = 20_000
 # Models up to this size in all are sent to every task.
@@ -43,13 +43,21 @@ AROUND = frozenset(
     "recommended related replies respond rss search share sharing sidebar signup skip social sponsor sponsored subscribe taboola "
     "teaser toolbar tracking widget".split()
 )
+# Words that may stand beside these in such a name, as in "site-footer".
+BESIDE = frozenset(
+    "area articles bar block body bottom box buttons container content form group inner item items left line link links list main outer "
+    "page panel post posts right section site slot strip text top unit wrap wrapper zone".split()
+)
 _NAME = re.compile(r"[a-z]+")
 _BODY_NAMES = frozenset("articlebody main".split())
 
 
 @functools.lru_cache(maxsize=4096)
 def _is_around(label: str) -> bool:
-    return any(word in AROUND for word in _NAME.findall(label))
+    """Whether one of the names in a label says nothing but a part around an
+    article: "share-bar" does, "share-price" doesn't."""
+    names = [_NAME.findall(name) for name in label.split()]
+    return any(not AROUND.isdisjoint(words) and AROUND.union(BESIDE).issuperset(words) for words in names)
 
 
 def _varying(root: html_tree.Node, pairs: dict[int, html_tree.Node]) -> dict[int, int]:

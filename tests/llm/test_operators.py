@@ -5,6 +5,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -283,3 +284,19 @@ def test_closing_lines_meet_their_twin_in_articles_of_any_length():
         html_tree.align(tree, model, pairs)
         closing = tree.children[0].children[-2].children[0]
         assert pairs[closing.number].text == closing.text == "All rights reserved"
+
+
+def test_broken_markup_takes_no_time():
+    for piece in ("<a ", "<", '<a "', "<a '\">", "<!", "</", "<p><b>", "<!--", "<a b='"):
+        start = time.process_time()
+        html_tree.parse(piece * (1_000_000 // len(piece)) + ">")
+        assert time.process_time() - start < 4, piece
+
+
+def test_names_with_other_words_are_content(spark):
+    page = """<article><h1>Stock {i}</h1><p class="share-price">Costs {i} today</p><div class="search-findings">Found {i}</div>
+<div class="related-posts">More {j}</div><p>Follow us</p></article>"""
+    rows = [(i, f"https://c.example/{i}", page.format(i=i, j=i * 7)) for i in range(1, 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in wrappers.main_text(pages, location(spark, "tests", "named_pages")).collect()}
+    assert got == {i: f"Stock {i}\nCosts {i} today\nFound {i}" for i in range(1, 5)}
