@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 # Text bytes handled at once by one task; temporaries take some 60 times this.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 U64 = np.uint64
 _MIX = U64(0xBF58476D1CE4E5B9)
@@ -130,15 +131,14 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of a batch with about ``limit`` bytes of text each, and their
     texts; a NULL text is empty. One long text makes a part of its own."""
-    texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-    start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > limit:
-            yield batch.slice(start, i - start), texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    if len(texts) > start:
-        yield batch.slice(start), texts[start:]
+    texts = batch.column(column).cast(pa.binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = int(ends[start - 1]) if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield batch.slice(start, end - start), [text or b"" for text in texts.slice(start, end - start).to_pylist()]
+        start = end
 
 
 def map_texts(

@@ -39,7 +39,7 @@ MAX_MISSED = 1 / 220_000
 COORDINATES = 156
 MEETING_ROUNDS = 2
 # Members of a family on one side of a block, and the bytes of their texts.
-BLOCK_DOCS, BLOCK_BYTES = 1000, 4 << 20
+BLOCK_DOCS, BLOCK_BYTES = 500, 1 << 20
 # Shingles whose coordinates are worked out together, to stay in cache.
 _CHUNK = 1 << 14
 

@@ -28,7 +28,7 @@ from marketloom.llm import arrays
 
 SPACE = "▁"
 # Words kept by one worker: some 200 bytes each.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 19
 # Longer words are merged anew each time.
 KEPT_LENGTH = 64
 # Characters of a text whose words are held at once.

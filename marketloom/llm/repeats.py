@@ -35,7 +35,7 @@ from marketloom.llm import arrays
 from marketloom.storage import checkpointed
 
 # Text bytes whose runs a task sends off together.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
 # Different surroundings of an anchor beyond which its windows are dealt singly.
 CROWDED = 20_000
 

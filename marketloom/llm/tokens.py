@@ -19,18 +19,17 @@ import numpy as np
 from marketloom.llm import arrays
 
 # Words kept by one worker: some 30 bytes each.
-CACHED_WORDS = 1 << 21
+CACHED_WORDS = 1 << 20
 # New words are kept apart until there are so many, then sorted in.
 NEW_WORDS = 1 << 17
 
 class _Known:
-    """Ids of words by hash: one sorted array and one flat array of ids."""
+    """Ids of words by hash: sorted hashes, and where in one flat array the ids
+    of each word begin and how many they are."""
 
-    def __init__(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, starts: np.ndarray, ids: np.ndarray):
         order = np.argsort(keys)
-        self.raw = (keys, sizes, ids)
-        self.keys, self.sizes, self.starts = keys[order], sizes[order], (np.cumsum(sizes) - sizes)[order]
-        self.ids = ids
+        self.keys, self.sizes, self.starts, self.ids = keys[order], sizes[order], starts[order], ids
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.keys):
@@ -39,11 +38,12 @@ class _Known:
         return self.keys[place] == keys, place
 
     def merged(self, other: "_Known") -> "_Known":
-        return _Known(*(np.concatenate(pair) for pair in zip(self.raw, other.raw)))
+        starts = np.concatenate((self.starts, other.starts + np.int32(len(self.ids))))
+        return _Known(*(np.concatenate((getattr(self, c), getattr(other, c))) for c in ("keys", "sizes")), starts, np.concatenate((self.ids, other.ids)))
 
 
 def _nothing() -> _Known:
-    return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, "<u4"))
+    return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, "<u4"))
 
 
 class Encoder:
@@ -65,8 +65,9 @@ class Encoder:
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         made = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         word_of = np.array(made.word_ids, dtype=np.int64)
-        learnt = _Known(keys, np.bincount(word_of, minlength=len(words)), np.array(made.ids, dtype="<u4"))
-        self._new = self._new.merged(learnt)
+        sizes = np.bincount(word_of, minlength=len(words)).astype(np.int32)
+        starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+        self._new = self._new.merged(_Known(keys, sizes, starts, np.array(made.ids, dtype="<u4")))
 
     def _tidy(self) -> None:
         if len(self._new.keys) > NEW_WORDS:
