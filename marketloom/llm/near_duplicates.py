@@ -39,7 +39,7 @@ MAX_MISSED = 1 / 220_000
 COORDINATES = 156
 MEETING_ROUNDS = 2
 # Members of a family on one side of a block, and the bytes of their texts.
-BLOCK_DOCS, BLOCK_BYTES = 500, 1 << 20
+BLOCK_DOCS, BLOCK_BYTES = 1500, 1 << 20
 # Shingles whose coordinates are worked out together, to stay in cache.
 _CHUNK = 1 << 14
 
@@ -155,14 +155,29 @@ def _common(names: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
     column, owner = (np.cumsum(shared) - 1)[code[shared[code]]], owners[shared[code]]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    for low in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(column, (low, low + 4096))
-        part = np.zeros((n, 4096), dtype=np.float32)
+    for low in range(0, int(shared.sum()), 2048):
+        a, b = np.searchsorted(column, (low, low + 2048))
+        part = np.zeros((n, 2048), dtype=np.float32)
         part[owner[a:b], column[a:b] - low] = 1
-        common += part @ part.T
+        for top in range(0, n, 256):
+            common[top : top + 256] += part[top : top + 256] @ part.T
     return common
 
 
+def _labels(common: np.ndarray, min_percent: int) -> np.ndarray:
+    """The smallest text that each text is linked with, directly or not."""
+    n, size = len(common), np.diag(common).copy()
+    linked = np.empty((n, n), dtype=bool)
+    for top in range(0, n, 256):
+        rows = common[top : top + 256]
+        linked[top : top + 256] = 100 * rows >= min_percent * (size[top : top + 256, None] + size - rows)
+    label, before = np.arange(n, dtype=np.int32), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.concatenate([np.where(linked[a : a + 256], before, n).min(axis=1) for a in range(0, n, 256)])
+    return label
+
+
 def _link_blocks(table: pa.Table, min_percent: int) -> pa.Table:
     """Links that connect the similar texts of each block."""
     ids, block = table.column("rep").to_numpy(), table.column("block").to_numpy()
@@ -170,12 +185,7 @@ def _link_blocks(table: pa.Table, min_percent: int) -> pa.Table:
     out = [np.zeros((2, 0), dtype=np.int64)]
     order = np.argsort(block, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-        common = _common(*shingles([texts[i] for i in rows]), len(rows))
-        size = np.diag(common)
-        linked = 100 * common >= min_percent * (size[:, None] + size[None, :] - common)
-        label, before = np.arange(len(rows)), None
-        while before is None or (label != before).any():
-            before, label = label, np.where(linked, label, len(rows)).min(axis=1)
+        label = _labels(_common(*shingles([texts[i] for i in rows]), len(rows)), min_percent)
         out.append(np.stack((ids[rows], ids[rows[label]]))[:, label != np.arange(len(rows))])
     u, v = np.concatenate(out, axis=1)
     return pa.table({"u": u, "v": v})
@@ -242,8 +252,9 @@ def _links(entries: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
             return components(edges.union(_compare_families(checkpointed(guests), texts, min_percent)))
         met = guests.where("component != host.component").groupBy("rep").agg(F.min("host.rep").alias("host"))
         pairs = met.select(F.greatest("rep", "host").alias("u"), F.least("rep", "host").alias("v")).distinct()
-        edges = edges.union(checkpointed(_verify(pairs, texts, min_percent)))
-        labels = components(edges).withColumnRenamed("node", "rep")
+        # What is connected already goes on as one edge a document.
+        edges = components(edges.union(_verify(pairs, texts, min_percent))).select(F.col("node").alias("u"), F.col("component").alias("v"))
+        labels = edges.select(F.col("u").alias("rep"), F.col("v").alias("component"))
         placed = entries.join(labels, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
 
 
