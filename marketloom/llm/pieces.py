@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import functools
 import heapq
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -47,6 +48,10 @@ def _each_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("marketloom.each_byte", _each_byte)
 
 
+def _code(i: int) -> bytes:
+    return i.to_bytes(4, "little")
+
+
 class PieceCoder:
     """Encodes and decodes with the vocabulary of one model file."""
 
@@ -55,28 +60,47 @@ class PieceCoder:
 
         self.library = model = SentencePieceProcessor(model_file=path)
         self._rank: dict[str, float] = {}
-        self._id: dict[str, int] = {}
-        self._byte_ids = [model.unk_id()] * 256
+        self._coded: dict[str, bytes] = {}
+        self._coded_bytes = [_code(model.unk_id())] * 256
         self._surface: list[bytes] = []
         self._control = np.zeros(model.get_piece_size(), dtype=bool)
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 value = int(piece[3:5], 16)
-                self._byte_ids[value] = i
+                self._coded_bytes[value] = _code(i)
                 self._surface.append(bytes([value]))
             elif model.is_control(i) or model.is_unknown(i):
                 self._control[i] = model.is_control(i)
                 self._surface.append(b"" if self._control[i] else model.decode([i]).encode())
             else:
-                self._rank[piece], self._id[piece] = -model.get_score(i), i
+                self._rank[piece], self._coded[piece] = -model.get_score(i), _code(i)
                 self._surface.append(piece.replace(SPACE, " ").encode())
-        if any(map(_SPLIT_WORD.search, self._id)):
+        if any(map(_SPLIT_WORD.search, self._coded)):
             raise ValueError("pieces of this vocabulary reach over the end of a word")
         self._kept: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
         """The symbols of a word after all merges."""
+        return self._merge_short(word) if len(word) <= KEPT_LENGTH else self._merge_long(word)
+
+    def _merge_short(self, word: str) -> list[str]:
+        """The agenda as a plain list, one score for each pair in its place."""
+        rank, never = self._rank.get, math.inf
+        symbols = list(word)
+        agenda = [rank(a + b, never) for a, b in zip(word, word[1:])]
+        while agenda and (best := min(agenda)) is not never:
+            i = agenda.index(best)
+            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + merged, never)
+            if i < len(agenda):
+                agenda[i] = rank(merged + symbols[i + 1], never)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The agenda as a heap; pairs that changed are skipped when they come up."""
         rank = self._rank.get
         symbols = list(word)
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
@@ -86,7 +110,6 @@ class PieceCoder:
         while agenda:
             _, left, merged = heapq.heappop(agenda)
             right = after[left]
-            # Pairs of symbols that changed meanwhile are out of date.
             if right < 0 or not symbols[left] or symbols[left] + symbols[right] != merged:
                 continue
             symbols[left], symbols[right] = merged, ""
@@ -101,11 +124,9 @@ class PieceCoder:
         return [symbol for symbol in symbols if symbol]
 
     def _word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for symbol in self.merge(word):
-            known = self._id.get(symbol)
-            ids.extend([self._byte_ids[b] for b in symbol.encode()] if known is None else [known])
-        return np.array(ids, dtype="<u4").tobytes()
+        coded = self._coded.get
+        parts = [coded(symbol) or b"".join([self._coded_bytes[b] for b in symbol.encode()]) for symbol in self.merge(word)]
+        return b"".join(parts)
 
     def _words(self, text: str) -> Iterator[bytes]:
         kept = self._kept
@@ -128,8 +149,7 @@ class PieceCoder:
             end = cut.start() + 1 if cut else len(text)
             parts.append(b"".join(self._words(text[at:end])))
             at = end
-        begin, end_id = (np.array([i], dtype="<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        return b"".join([begin, *parts, end_id])
+        return b"".join([_code(self.library.bos_id()), *parts, _code(self.library.eos_id())])
 
     def decode(self, ids: bytes) -> str:
         """The text of ids: control ids have none, and the space that encoding
