@@ -32,9 +32,11 @@ def ids(row):
 def test_encode_and_decode_match_the_library(model, monkeypatch):
     monkeypatch.setattr(pieces, "CHUNK_CHARS", 50)
     monkeypatch.setattr(pieces, "KEPT_WORDS", 100)
-    for text in texts():
-        expected = model.library.encode(text or "", add_bos=True, add_eos=True)
-        assert model.encode(text or "") == ids(expected), text
+    made = [text or "" for text in texts()]
+    for text, got in zip(made, model.encode(made), strict=True):
+        expected = model.library.encode(text, add_bos=True, add_eos=True)
+        assert got == ids(expected), text
+        assert model.encode([text]) == [got]
         assert model.decode(ids(expected)) == model.library.decode(expected), text
 
 
