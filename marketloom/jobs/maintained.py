@@ -49,7 +49,7 @@ def incremental_technicals(spark: SparkSession, root: str, split: str = SECOND_B
     ``split`` and the rest. A batch recomputes only from its first session on,
     and the result equals a full rebuild.
     """
-    folder = location(spark, "tables", "technicals", SPEC.state_key(root, split))
+    folder = location(spark, "tables", "incremental_technicals", SPEC.state_key(root, split))
     cut = F.to_date(F.lit(split))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +57,7 @@ def incremental_technicals(spark: SparkSession, root: str, split: str = SECOND_B
         rows = bar_rows(batch)
         for i, part in enumerate((rows.where(F.col("date") < cut), rows.where(F.col("date") >= cut))):
             if batch_id == 0 or not part.isEmpty():
-                job.run_batch(2 * batch_id + i, f"{batch_id:012d}-{i}", part)
+                job.run_batch(2 * batch_id + i, part)
 
     sinks.drain(stream_table(spark, root, "daily_bars", max_files_per_trigger=None), folder, apply)
     return IncrementalTechnicals(spark, folder, SPEC).table()

@@ -2,8 +2,8 @@
 
 State lives under one folder:
 
-* ``bars``: the merged bars as base-less batch partials (see
-  :mod:`marketloom.plans.maintained`), one delta per arriving batch;
+* ``bars``: sums and counts of each batch's bars per ticker and session (see
+  :mod:`marketloom.plans.maintained`);
 * ``segments``: technicals segments. Segment ``i`` holds every ticker's
   dense row from its start date on, each with ``_filled`` (the forward-filled
   close) and ``_stale`` (the session was dropped as stale).
@@ -13,7 +13,9 @@ forward fill is seeded from each ticker's last stored row before ``d0``,
 stale sessions are judged on the new dates, and the rolling frames read the
 last ``vol_window - 1`` kept sessions before ``d0`` from the stored rows.
 The table is the union of segments, each covering its start date up to the
-earliest start of all later ones. A batch that brings a new ticker, or arrives with no stored
+earliest start of all later ones; one that later ones cover isn't read. Bars
+and segments are each folded into one table when many have gathered, so reads
+and plans stay small however many batches arrive. A batch that brings a new ticker, or arrives with no stored
 segment, is built in full, because a new ticker's NULL changes alter which
 past sessions count as stale.
 
@@ -37,10 +39,11 @@ from marketloom.operators.panel import (
     with_pct_change,
 )
 from marketloom.operators.rolling import with_technicals
-from marketloom.plans.maintained import PartialBarTable
+from marketloom.plans.maintained import BAR_PARTIALS, bar_partials, combine_partials, merge_partials
 from marketloom.plans.technicals import technical_columns
 from marketloom.spec import DEFAULT_SPEC, FeatureSpec
 from marketloom.storage import checkpointed, complete_version, list_dirs, save_version
+from marketloom.streaming import sinks
 
 EARLIEST = "0001-01-01"
 
@@ -48,6 +51,9 @@ EARLIEST = "0001-01-01"
 # dropped stale sessions fit well inside three days per session.
 LOOKBACK_DAYS_PER_SESSION = 3
 
+# Batches and segments that are read one by one before they are folded.
+FOLD_AFTER = 16
+
 
 def flag_stale(changes: DataFrame) -> DataFrame:
     changes = checkpointed(changes)
@@ -63,42 +69,55 @@ def segment_rows(dense_flagged: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 class IncrementalTechnicals:
-    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC):
+    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC, fold_after: int = FOLD_AFTER):
         self.spark = spark
         self.folder = folder
         self.spec = spec
-        self.bars = PartialBarTable(spark, f"{folder}/bars")
+        self.fold_after = fold_after
 
     @property
     def segment_folder(self) -> str:
         return f"{self.folder}/segments"
 
+    @property
+    def bar_folder(self) -> str:
+        return f"{self.folder}/bars"
+
+    def bars(self, last: int) -> DataFrame:
+        """The merged bars of all batches up to ``last``."""
+        return merge_partials(sinks.read_partials(self.spark, self.bar_folder, BAR_PARTIALS, last=last))
+
     def segments(self) -> list[tuple[int, str, str]]:
-        """Committed segments as ``(index, start date, path)``, in order."""
-        out = []
+        """Committed segments that no later ones cover, as ``(index, start
+        date, path)``, in order. Each starts before all later ones."""
+        named = []
         for name in list_dirs(self.spark, self.segment_folder):
-            index, start = name.split("-from-")
+            index, start = name.removeprefix("seg").split("-from-")
+            named.append((int(index), start, name))
+        out: list[tuple[int, str, str]] = []
+        for index, start, name in sorted(named, reverse=True):
+            if out and start >= out[-1][1]:
+                continue
             path = complete_version(self.spark, f"{self.segment_folder}/{name}")
             if path is not None:
-                out.append((int(index.removeprefix("seg")), start, path))
-        return sorted(out)
+                out.append((index, start, path))
+                if start == EARLIEST:
+                    break
+        return out[::-1]
+
+    def is_applied(self, index: int) -> bool:
+        """Whether batch ``index`` has a committed segment."""
+        names = [name for name in list_dirs(self.spark, self.segment_folder) if name.startswith(f"seg{index:04d}-from-")]
+        return any(complete_version(self.spark, f"{self.segment_folder}/{name}") for name in names)
 
     def stored(self) -> DataFrame | None:
         """Every stored dense row, each from the segment covering its date."""
-        segs = self.segments()
-        if not segs:
-            return None
-        parts = []
-        for i, (_, start, path) in enumerate(segs):
+        out, end = None, None
+        for _, start, path in reversed(self.segments()):
             rows = self.spark.read.parquet(path).where(F.col("date") >= F.to_date(F.lit(start)))
-            if i + 1 < len(segs):
-                # A later segment may start before its predecessor.
-                end = min(later for _, later, _ in segs[i + 1 :])
+            if end is not None:
                 rows = rows.where(F.col("date") < F.to_date(F.lit(end)))
-            parts.append(rows)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out, end = rows if out is None else rows.unionByName(out), start
         return out
 
     def table(self) -> DataFrame:
@@ -115,31 +134,33 @@ class IncrementalTechnicals:
             rows.select(*cols).sortWithinPartitions("date"), f"{self.segment_folder}/seg{index:04d}-from-{start}"
         )
 
-    def run_batch(self, index: int, label: str, rows: DataFrame) -> None:
+    def run_batch(self, index: int, rows: DataFrame) -> None:
         """Apply batch ``index`` (bar rows, date parsed) and extend the table."""
-        done = {i for i, _, _ in self.segments()}
-        if index in done:
+        if self.is_applied(index):
             return
-        self.bars.apply(rows, F.lit(label))
+        sinks.write_part(bar_partials(rows), self.bar_folder, index)
         first = rows.select(F.min("date")).first()[0]
         stored = self.stored()
         new_tickers = (
             stored is None
             or rows.select("ticker").distinct().join(stored.select("ticker").distinct(), "ticker", "left_anti").limit(1).count() > 0
         )
+        bars = self.bars(index)
         if new_tickers or first is None:
-            self._write_segment(index, EARLIEST, self._full())
+            self._write_segment(index, EARLIEST, self._full(bars))
         else:
-            self._write_segment(index, first.isoformat(), self._tail(stored, first.isoformat()))
+            self._write_segment(index, first.isoformat(), self._tail(bars, stored, first.isoformat()))
+        if len(self.segments()) > self.fold_after:
+            self._write_segment(index, EARLIEST, self.stored())
+        sinks.fold_partials(self.spark, self.bar_folder, combine_partials, BAR_PARTIALS, self.fold_after, last=index)
 
-    def _full(self) -> DataFrame:
-        merged = self.bars.bars()
-        flagged = flag_stale(with_filled(with_pct_change(dense_panel(merged), self.spec)))
+    def _full(self, bars: DataFrame) -> DataFrame:
+        flagged = flag_stale(with_filled(with_pct_change(dense_panel(bars), self.spec)))
         return segment_rows(flagged, self.spec)
 
-    def _tail(self, stored: DataFrame, start: str) -> DataFrame:
+    def _tail(self, bars: DataFrame, stored: DataFrame, start: str) -> DataFrame:
         d0 = F.to_date(F.lit(start))
-        merged = self.bars.bars().where(F.col("date") >= d0)
+        merged = bars.where(F.col("date") >= d0)
         tickers = stored.select("ticker").distinct()
         grid = tickers.select("ticker", F.explode(calendar_dates(merged)).alias("date"))
         new_dense = grid.join(merged, ["ticker", "date"], "left")

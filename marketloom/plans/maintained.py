@@ -1,32 +1,26 @@
-"""Maintained bar tables, updated batch by batch and safe to rerun.
+"""Bars as mergeable partials: per ``(ticker, date)`` and price, the sum and
+the count of its non-NULL values.
 
-The bars table is kept as mergeable partials: per ``(ticker, date)`` and
-price, the sum and the count of its non-NULL values. A table is a committed
-base plus committed batch deltas; the bars are their merge (sum over sum of
-counts), which equals averaging every row ever received for the key, in any
-order of arrival. Because a batch is recorded only by its committed delta,
-applying it twice finds it done, and a stop mid-write leaves an uncommitted
-folder that is ignored and written again on the next run.
+Merging them (sum over sum of counts) equals averaging every row ever received
+for the key, in any order of arrival. :mod:`marketloom.streaming.sinks` keeps
+the partials of each batch, counts a batch once and folds old ones together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES
 from marketloom.operators.panel import any_price
-from marketloom.storage import complete_version, is_complete, list_dirs, save_version
 
-BATCH = "batch"
 
-
-def bar_partials(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per ``(ticker, date, *keys)``: sum and count of each price's non-NULL values."""
+def bar_partials(rows: DataFrame) -> DataFrame:
+    """Per ``(ticker, date)``: sum and count of each price's non-NULL values."""
     aggs = []
     for c in PRICES:
         aggs += [F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n")]
-    return rows.groupBy("ticker", "date", *keys).agg(*aggs)
+    return rows.groupBy("ticker", "date").agg(*aggs)
 
 
 BAR_PARTIALS = "ticker string, date date, " + ", ".join(f"{c}_sum double, {c}_n bigint" for c in PRICES)
@@ -46,66 +40,3 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         "ticker", "date", *[F.try_divide(F.col(f"{c}_sum"), F.col(f"{c}_n")).alias(c) for c in PRICES]
     )
     return bars.where(any_price())
-
-
-class PartialBarTable:
-    """Base partials plus batch deltas under one folder.
-
-    ``folder/base`` holds versions of the base; ``folder/batches`` holds
-    versions, each partitioned by ``batch``. Only committed versions count.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    @property
-    def base_folder(self) -> str:
-        return f"{self.folder}/base"
-
-    @property
-    def batch_folder(self) -> str:
-        return f"{self.folder}/batches"
-
-    def ensure_base(self, rows: DataFrame) -> str:
-        """The committed base, written from ``rows`` on first use."""
-        path = complete_version(self.spark, self.base_folder)
-        return path if path is not None else save_version(bar_partials(rows), self.base_folder)
-
-    def batch_versions(self) -> list[str]:
-        out = []
-        for name in list_dirs(self.spark, self.batch_folder):
-            path = f"{self.batch_folder}/{name}"
-            if name.startswith("v-") and is_complete(self.spark, path):
-                out.append(path)
-        return out
-
-    def applied_batches(self) -> set[str]:
-        """Batch labels of every committed delta."""
-        labels = set()
-        for path in self.batch_versions():
-            labels.update(n.split("=", 1)[1] for n in list_dirs(self.spark, path) if n.startswith(f"{BATCH}="))
-        return labels
-
-    def apply(self, rows: DataFrame, label: F.Column) -> None:
-        """Record the partials of ``rows``, one batch per distinct ``label``
-        value; batches already applied are skipped. All pending batches are
-        written by one job, each into its own partition."""
-        labelled = rows.withColumn(BATCH, label.cast("string"))
-        done = sorted(self.applied_batches())
-        pending = labelled.where(~F.col(BATCH).isin(done)) if done else labelled
-        if pending.limit(1).count() == 0:
-            return
-        save_version(bar_partials(pending, BATCH), self.batch_folder, partition_by=[BATCH])
-
-    def partials(self) -> DataFrame:
-        base = complete_version(self.spark, self.base_folder)
-        parts = [self.spark.read.parquet(base)] if base else []
-        parts += [self.spark.read.parquet(p).drop(BATCH) for p in self.batch_versions()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def bars(self) -> DataFrame:
-        return merge_partials(self.partials())

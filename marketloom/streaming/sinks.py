@@ -96,14 +96,19 @@ def append_partials(
 
 
 def fold_partials(
-    spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], schema: str, compact_after: int = COMPACT_AFTER
+    spark: SparkSession,
+    folder: str,
+    combine: Callable[[DataFrame], DataFrame],
+    schema: str,
+    compact_after: int = COMPACT_AFTER,
+    last: int | None = None,
 ) -> None:
     """Fold the partials into one base table if ``compact_after`` batches have
     gathered since the last time. ``combine`` merges partials of the same key
-    into one of the same ``schema``."""
-    last = committed_batches(spark, folder)
+    into one of the same ``schema``; ``last`` is as in :func:`read_partials`."""
+    last = committed_batches(spark, folder) if last is None else last
     if last - newest_base(spark, folder)[0] >= compact_after:
-        save_version(combine(read_partials(spark, folder, schema)), f"{folder}/{BASE}/upto={last:012d}")
+        save_version(combine(read_partials(spark, folder, schema, last=last)), f"{folder}/{BASE}/upto={last:012d}")
 
 
 def newest_base(spark: SparkSession, folder: str) -> tuple[int, str | None]:
@@ -127,10 +132,13 @@ def committed_batches(spark: SparkSession, folder: str) -> int:
     return max(ids, default=-1)
 
 
-def read_partials(spark: SparkSession, folder: str, schema: str, parts: str = PARTS) -> DataFrame:
+def read_partials(
+    spark: SparkSession, folder: str, schema: str, parts: str = PARTS, last: int | None = None
+) -> DataFrame:
     """The newest base and one complete attempt of every batch committed since.
-    ``parts`` may name another table written beside the partials."""
-    last = committed_batches(spark, folder)
+    ``parts`` may name another table written beside the partials. A caller that
+    commits batches by itself gives the ``last`` one to read."""
+    last = committed_batches(spark, folder) if last is None else last
     folded, base = newest_base(spark, folder) if parts == PARTS else (-1, None)
     paths = [base] if base else []
     for name in list_dirs(spark, f"{folder}/{parts}"):

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketloom.jobs import bars, matrix
@@ -12,7 +13,10 @@ from marketloom.jobs.maintained import SPEC, bars_history_upsert, incremental_te
 from marketloom.jobs.sql import statement
 from marketloom.plans.cache import cached_snapshot, snapshot_folder
 from marketloom.plans.incremental import IncrementalTechnicals
+from marketloom.plans.maintained import bar_partials, merge_partials
+from marketloom.plans.technicals import technicals
 from marketloom.storage import complete_version, location, save_version
+from marketloom.streaming import sinks
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 
@@ -66,62 +70,81 @@ def test_incremental_equals_full_build(spark, sf001):
     full = spark_rows(bars.bar_technicals(spark, sf001).select(*cols))
     assert_same_rows(spark_rows(incremental_technicals(spark, sf001)), full)
     assert_same_rows(spark_rows(incremental_technicals(spark, sf001)), full)
-    job = IncrementalTechnicals(spark, location(spark, "tables", "technicals", SPEC.state_key(sf001, "2024-07-01")))
+    job = IncrementalTechnicals(spark, location(spark, "tables", "incremental_technicals", SPEC.state_key(sf001, "2024-07-01")))
     starts = [start for _, start, _ in job.segments()]
     assert starts[-1] >= "2024-07-01", "the second batch must extend, not rebuild"
 
 
-def test_upsert_resumes_after_a_stop_mid_batch(spark):
-    from marketloom.plans.maintained import PartialBarTable, bar_partials
-    from marketloom.storage import new_version
-
-    folder = location(spark, "tests", "upsert-" + os.path.basename(tempfile.mkdtemp()))
-    table = PartialBarTable(spark, folder)
-    d = spark.createDataFrame([("AAA", "2024-01-02", 10.0), ("AAA", "2024-01-03", 11.0)], "ticker string, date string, close double")
-    base = d.selectExpr("ticker", "to_date(date) AS date", "close AS open", "close AS high", "close AS low", "close")
-    table.ensure_base(base)
-    snap = spark.createDataFrame([("AAA", "2024-01-03", 13.0)], "ticker string, date string, close double")
-    snap = snap.selectExpr("ticker", "to_date(date) AS date", "close AS open", "CAST(NULL AS double) AS high",
-                           "CAST(NULL AS double) AS low", "CAST(NULL AS double) AS close")
-    # A delta written up to its last file but never committed, as left by a
-    # stop mid-batch.
-    partial = new_version(table.batch_folder)
-    bar_partials(snap.withColumn("batch", F.lit("20240103")), "batch").write.partitionBy("batch").parquet(partial)
-    os.remove(partial.removeprefix("file:") + "/_SUCCESS")
-    assert table.applied_batches() == set()
-    label = F.date_format("date", "yyyyMMdd")
-    table.apply(snap, label)
-    table.apply(snap, label)
-    assert table.applied_batches() == {"20240103"}
-    got = {r.date.isoformat(): (r.open, r.close) for r in table.bars().collect()}
-    assert got == {"2024-01-02": (10.0, 10.0), "2024-01-03": (12.0, 11.0)}
+DAYS = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+BARS = "ticker string, date date, open double, high double, low double, close double"
+SMALL = SPEC.replace(vol_window=3, ma_windows=(2,))
 
 
-def test_batches_may_start_before_earlier_ones(spark):
-    """A first load, an extension, a new ticker and a correction to an old
-    session: after each, the table equals a full build."""
-    import datetime as dt
+def bar(ticker, i, close):
+    return (ticker, DAYS[i], close, close, close, close)
 
-    from marketloom.plans.maintained import bar_partials, merge_partials
-    from marketloom.plans.technicals import technicals
 
-    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(12)]
-    row = lambda ticker, i, close: (ticker, days[i], close, close, close, close)
+def new_job(spark, fold_after):
+    folder = location(spark, "tests", os.path.basename(tempfile.mkdtemp()))
+    return IncrementalTechnicals(spark, folder, SMALL, fold_after)
+
+
+def assert_equals_full_build(spark, job, rows):
+    cols = ["ticker", "date", "PX_LAST", "CHG_PCT_1D", "MOV_AVG_2D", "STDEV_1D"]
+    everything = spark.createDataFrame(rows, BARS)
+    full = technicals(merge_partials(bar_partials(everything)), SMALL).select(*cols)
+    assert_same_rows(spark_rows(job.table().select(*cols)), spark_rows(full))
+
+
+def test_batch_resumes_after_a_stop(spark):
+    """A batch whose bars, or whose bars and half a segment, were written before
+    a stop counts once when it comes again."""
+    job = new_job(spark, fold_after=16)
+    batches = [[bar(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in days] for days in (range(5), range(4, 8))]
+    job.run_batch(0, spark.createDataFrame(batches[0], BARS))
+    second = spark.createDataFrame(batches[1], BARS)
+    # A whole attempt at the bars, then one without its commit marker.
+    for stopped in (False, True):
+        sinks.write_part(bar_partials(second), job.bar_folder, 1)
+        if stopped:
+            part = f"{job.bar_folder}/{sinks.PARTS}/batch={1:012d}".removeprefix("file:")
+            os.remove(f"{part}/{max(os.listdir(part))}/_SUCCESS")
+    half = save_version(job.stored(), f"{job.segment_folder}/seg0001-from-{DAYS[4]}")
+    os.remove(half.removeprefix("file:") + "/_SUCCESS")
+    assert not job.is_applied(1)
+    for _ in range(2):
+        job.run_batch(1, second)
+        assert_equals_full_build(spark, job, batches[0] + batches[1])
+
+
+def test_many_batches_are_folded(spark):
+    """What is read doesn't grow with the number of batches."""
+    job, rows, read = new_job(spark, fold_after=3), [], []
+    for i in range(11):
+        new = [bar(t, i, 10.0 + (i * k) % 7) for k, t in ((3, "AAA"), (5, "BBB"))]
+        rows += new
+        job.run_batch(i, spark.createDataFrame(new, BARS).coalesce(1))
+        scanned = {os.path.dirname(f) for f in job.bars(i).inputFiles()}
+        read.append((len(job.segments()), len(scanned)))
+    assert max(segments for segments, _ in read) <= 3
+    assert max(folders for _, folders in read) <= 4
+    assert_equals_full_build(spark, job, rows)
+
+
+@pytest.mark.parametrize("fold_after", [1, 16])
+def test_batches_may_start_before_earlier_ones(spark, fold_after):
+    """A first load, an extension, a new ticker and a correction to an old
+    session: after each, the table equals a full build."""
     batches = [
-        [row(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in range(6)],
-        [row(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in range(6, 10)],
-        [row("CCC", i, 5.0 + i) for i in range(3, 11)],
-        [row("AAA", 7, 40.0)],
+        [bar(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in range(6)],
+        [bar(t, i, 10.0 + i * k) for k, t in ((1, "AAA"), (2, "BBB")) for i in range(6, 10)],
+        [bar("CCC", i, 5.0 + i) for i in range(3, 11)],
+        [bar("AAA", 7, 40.0)],
     ]
-    schema = "ticker string, date date, open double, high double, low double, close double"
-    spec = SPEC.replace(vol_window=3, ma_windows=(2,))
-    job = IncrementalTechnicals(spark, location(spark, "tests", os.path.basename(tempfile.mkdtemp())), spec)
+    job = new_job(spark, fold_after)
     for i, rows in enumerate(batches):
-        job.run_batch(i, f"b{i}", spark.createDataFrame(rows, schema))
-        everything = spark.createDataFrame([r for b in batches[: i + 1] for r in b], schema)
-        cols = ["ticker", "date", "PX_LAST", "CHG_PCT_1D", "MOV_AVG_2D", "STDEV_1D"]
-        full = technicals(merge_partials(bar_partials(everything)), spec).select(*cols)
-        assert_same_rows(spark_rows(job.table().select(*cols)), spark_rows(full))
+        job.run_batch(i, spark.createDataFrame(rows, BARS))
+        assert_equals_full_build(spark, job, [r for b in batches[: i + 1] for r in b])
 
 
 def write_bars(root, path, rows):
