@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import PRICES, is_date_text, nan_to_null, parse_date_text
-from marketloom.operators.panel import calendar_dates, merge_duplicate_bars
+from marketloom.operators.panel import calendar_dates, merge_duplicate_bars, per_session
 from marketloom.sources.bars import bar_rows
 
 
@@ -22,11 +22,12 @@ def bar_quality_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("high") < F.col("low")).alias("high_below_low"),
     )
     calendar = calendar_dates(merge_duplicate_bars(bar_rows(raw)))
+    sessions = raw.sparkSession.range(1).select(F.explode(calendar).alias("date"), F.lit(True).alias("is_session"))
     per_day = (
         raw.where(valid)
         .groupBy("ticker", day.alias("date"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("is_session", F.array_contains(calendar, F.col("date")))
+        .join(per_session(sessions), "date", "left")
     )
     span = Window.partitionBy("ticker")
     own = per_day.withColumns({"first_date": F.min("date").over(span), "last_date": F.max("date").over(span)})
