@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import midnight_plus_millis, nan_to_null, ratio, simple_return
 from marketloom.functions.joins import meet
-from marketloom.operators.panel import per_session
+from marketloom.operators.panel import per_session, sessions_before
 from marketloom.spec import DEFAULT_SPEC, FeatureSpec
 
 
@@ -20,11 +20,9 @@ def scaled_moves(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     look at the calendar finds the row before each session of the ticks, only
     those rows are read, and the search for the latest row is a plain join.
     """
-    kept = daily.select(F.collect_set("date")).scalar()
-    sessions = ticks.select("session_date").distinct().withColumn("kept", kept)
-    before = F.array_max(F.filter("kept", lambda day: day < F.col("session_date")))
+    sessions = sessions_before(ticks, "session_date", daily)
     # Sessions without an earlier row still tell which tickers are known.
-    wanted = sessions.select("session_date", before.alias("before"), F.coalesce(before, F.array_min("kept")).alias("date"))
+    wanted = sessions.select("session_date", "before", F.coalesce("before", "first").alias("date"))
     base = daily.join(per_session(wanted), "date").select(
         F.col("ticker").alias("sym"),
         "session_date",

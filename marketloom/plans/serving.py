@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import simple_return
 from marketloom.operators.index import attach_per_session, index_close_block, index_open_block
-from marketloom.operators.panel import by_ticker, dense_panel, merge_duplicate_bars, per_session, rounded_change, with_filled, with_pct_change
+from marketloom.operators.panel import (
+    by_ticker,
+    dense_panel,
+    merge_duplicate_bars,
+    per_session,
+    rounded_change,
+    sessions_before,
+    with_filled,
+    with_pct_change,
+)
 from marketloom.operators.returns import (
     next_overnight_gap_column,
     scaled,
@@ -39,10 +48,7 @@ from marketloom.storage import checkpointed
 def _opened(history: DataFrame, opens: DataFrame, first_bars: DataFrame, spec: FeatureSpec) -> DataFrame:
     """For every run and every ticker it knows: the opening row, if any, and
     its change since the last close before (``change``)."""
-    sessions = opens.select(F.col("date").alias("run")).distinct()
-    days = history.select(F.collect_set("date")).scalar()
-    dated = sessions.withColumn("days", days)
-    before = dated.select("run", F.array_max(F.filter("days", lambda day: day < F.col("run"))).alias("date"))
+    before = sessions_before(opens.select(F.col("date").alias("run")), "run", history).select("run", F.col("before").alias("date"))
     # History rows exist for all tickers; a run knows those with an earlier bar.
     known = history.join(per_session(before), "date").join(first_bars, "ticker").where(F.col("first_bar") < F.col("run"))
     rows = known.select("ticker", "run", F.col("_filled").alias("_before"))

@@ -12,6 +12,7 @@ from marketloom.jobs import bars, matrix, ticks as jobs
 from marketloom.functions.joins import meet
 from marketloom.operators import forecasts
 from marketloom.operators.moves import largest_moves, scaled_moves
+from marketloom.sources.tables import read_table
 from marketloom.streaming import ticks as tk
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_streams import D1, D2, batch_ticks, fresh_root, write_ticks
@@ -142,6 +143,21 @@ def test_moves_of_late_ticks_use_their_own_session(spark):
     assert_same_rows(spark_rows(got), want)
 
 
+def test_calendar_is_searched_once_a_session(spark, sf0001):
+    daily = spark.createDataFrame([("QMKT", D1, 10.0, 0.1)], "ticker string, date date, PX_LAST double, STDEV_1D double")
+    moves = scaled_moves(read_table(spark, sf0001, "trade_ticks"), daily)
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    aggregates = [n for n in nodes(moves._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Aggregate"]
+    assert aggregates
+    # Below an aggregate are the ticks themselves.
+    assert not any("lambdafunction" in n.child().toString() for n in aggregates)
+
+
 def test_moves_stream_repeats_nothing(spark, sf0001):
     import os
     import shutil
