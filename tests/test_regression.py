@@ -1,8 +1,14 @@
 """The fitted model equals a brute-force least-squares fit of the same rows."""
 
+import os
+import shutil
+
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from marketloom.jobs import matrix
+from tests.test_streams import fresh_root
 
 
 def test_fit_matches_normal_equations(spark, sf001):
@@ -38,3 +44,20 @@ def test_holdout_matches_brute_force(spark, sf001):
         assert got[ticker].rows == mask.sum()
         np.testing.assert_allclose(got[ticker].rmse, np.sqrt(np.mean(err[mask] ** 2)), rtol=1e-6)
         np.testing.assert_allclose(got[ticker].bias, np.mean(err[mask]), rtol=1e-6, atol=1e-9)
+
+
+def test_no_prediction_without_a_complete_session(spark, sf0001):
+    root = fresh_root()
+    for name in ("instruments.parquet", "open_snapshots.parquet"):
+        shutil.copy(os.path.join(sf0001, name), root)
+    bars = pq.read_table(os.path.join(sf0001, "daily_bars.parquet"))
+    tickers = sorted({r.ticker for r in matrix.labelled_universe(spark, sf0001).collect()})
+    # One ticker stops when another one starts, so no session has both.
+    early, late = pc.equal(bars["ticker"], tickers[0]), pc.equal(bars["ticker"], tickers[1])
+    before = pc.less(bars["date"], "20210101")
+    dropped = pc.or_(pc.and_(early, pc.invert(before)), pc.and_(late, before))
+    pq.write_table(bars.filter(pc.invert(dropped)), os.path.join(root, "daily_bars.parquet"))
+    assert matrix.training_feature_matrix(spark, root).count() == 0
+    scored = matrix.label_regression_fit(spark, root).collect()
+    assert len(scored) == matrix.inference_feature_matrix(spark, root).count() > 0
+    assert all(r.prediction is None for r in scored)
