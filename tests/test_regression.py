@@ -61,3 +61,11 @@ def test_no_prediction_without_a_complete_session(spark, sf0001):
     scored = matrix.label_regression_fit(spark, root).collect()
     assert len(scored) == matrix.inference_feature_matrix(spark, root).count() > 0
     assert all(r.prediction is None for r in scored)
+    assert matrix.label_regression_holdout(spark, root).count() == 0
+
+
+def test_holdout_without_rows_to_fit_on(spark, sf001):
+    train = matrix.training_feature_matrix(spark, sf001).groupBy("ticker").count().collect()
+    got = matrix.label_regression_holdout(spark, sf001, "2000-01-01").collect()
+    assert {r.ticker: r.rows for r in got} == {r.ticker: r["count"] for r in train}
+    assert all(r.rmse is None and r.bias is None and r.correlation is None for r in got)
