@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import midnight_plus_millis
+from marketloom.functions.joins import meet
+from marketloom.storage import checkpointed
 from marketloom.streaming.ticks import DAY_MS, MINUTE_MS, SESSION_CLOSE_MS, priced, regular_session
 
 BURST_PAUSE_MS = 2 * MINUTE_MS
@@ -86,9 +88,10 @@ def late_for_burst(ticks: DataFrame, earlier: DataFrame, clock: int, pause_ms: i
     old = priced(ticks).withColumn("_ms", absolute_ms()).where(F.col("_ms") + pause_ms <= clock)
     # One burst a symbol at most; those of symbols that fell silent are closed.
     spans = burst_spans(earlier, pause_ms).where(F.col("last_ms") + pause_ms > clock)
-    still_open = spans.select(F.col("sym").alias("_sym"), "first_ms")
-    touches = (F.col("sym") == F.col("_sym")) & (F.col("_ms") + pause_ms > F.col("first_ms"))
-    return old.join(still_open, touches, "left_anti").drop("_ms")
+    still_open = checkpointed(spans.select("sym", F.col("first_ms").alias("_open_from")))
+    # Ticks of a busy symbol stay in many tasks.
+    untouched = F.col("_open_from").isNull() | (F.col("_ms") + pause_ms <= F.col("_open_from"))
+    return meet(old, still_open, ["sym"], "left").where(untouched).select(*ticks.columns)
 
 
 # ---- silences -----------------------------------------------------------

@@ -13,6 +13,7 @@ from marketloom.functions.joins import meet
 from marketloom.operators import forecasts
 from marketloom.operators.moves import largest_moves, scaled_moves
 from marketloom.sources.tables import read_table
+from marketloom.streaming import spells
 from marketloom.streaming import ticks as tk
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_streams import D1, D2, batch_ticks, fresh_root, write_ticks
@@ -65,6 +66,17 @@ def test_bursts_and_their_late_ticks(spark):
     assert_same_rows(spark_rows(jobs.tick_bursts(spark, root)), brute_bursts(first + later))
 
 
+def test_late_ticks_are_found_where_they_are(spark):
+    earlier = spells.burst_partials(batch_ticks(spark, [(D1, OPEN + 600_000, "A", 1.0)]))
+    clock = earlier.first()["last_ms"]
+    # Two bursts long over, and a tick that is less than a pause before the open one.
+    rows = [(D1, OPEN, "A", 1.0), (D1, OPEN, "B", 1.0), (D1, OPEN + 500_000, "A", 1.0)]
+    late = spells.late_for_burst(batch_ticks(spark, rows), earlier, clock)
+    # Dealt by symbol, the ticks of a busy one would meet in one task.
+    assert "SortMergeJoin" not in late._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spark_rows(late), rows[:2])
+
+
 def test_bursts_of_many_arrivals(spark):
     root, everything = fresh_root(), []
     for i in range(3):
