@@ -61,8 +61,8 @@ def _token_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                made = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
+            for _, ids in arrays.slices(batch, "ids"):
+                made = np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(total))
                 made[: len(total)] += total
                 total = made
         found = np.flatnonzero(total)

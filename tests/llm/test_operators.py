@@ -138,6 +138,27 @@ def test_token_store_round_trip(spark, docs, none, texts):
             start += row.n_tokens
 
 
+def test_a_word_is_learned_once_whatever_follows_it():
+    encoder = tokens.Encoder(tokens.default_tokenizer())
+    encoder.encode([b"It so happened , . ! ; : ? happened,\n happened. happened! happened?"])
+    known = len(encoder._new.keys)
+    texts = ["It happened: so,\n so. so! so? happened;"]
+    assert encoder.encode([text.encode() for text in texts]) == [encoder.whole(text) for text in texts]
+    # Only the signs that now stand right after a word are new.
+    assert len(encoder._new.keys) <= known + 2
+
+
+def test_cut_texts_have_the_ids_of_whole_texts():
+    rng = random.Random(8)
+    # Made up for the test: words, signs and white space in any order.
+    parts = ["a", "The", "don", "t", "ll", "'", "'s", '"', ".", ",", "-", "_", "12", "\u00e9", "\u00bb", "\u2014", "\u00a0", "\u3000", "\x85", "\n", "\t",
+             "\r\n", "\0", "\u0301", "\u4e2d", "\u041f\u0440", "<|endoftext|>", "<", "|", *[" "] * 9]
+    encoder = tokens.Encoder(tokens.default_tokenizer())
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(100)]
+        assert encoder.encode([text.encode() for text in texts]) == [encoder.whole(text) for text in texts]
+
+
 def test_coded_ranks_of_every_length():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1] * 3, dtype=np.uint32)
     assert (token_store.decode_ranks(*token_store.encode_ranks(ranks), len(ranks)) == ranks).all()
